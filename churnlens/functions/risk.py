@@ -13,6 +13,23 @@ def round2(x) -> Column:
     return F.floor(col_of(x) * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0)
 
 
+# Money is summed as exact decimals so the mean, and its rounding, do not
+# depend on the order in which partial sums are combined.
+MONEY = "decimal(38,12)"
+
+
+def exact_sum(col) -> Column:
+    return F.sum(col_of(col).try_cast(MONEY))
+
+
+def exact_mean(col) -> Column:
+    """Mean of a money column from an exact decimal sum; a non-finite value falls back to ``avg``."""
+    c = col_of(col)
+    odd = F.count_if(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))))
+    exact = F.try_divide(exact_sum(c).cast("double"), F.count(c).cast("double"))
+    return F.when(odd > 0, F.avg(c)).otherwise(exact)
+
+
 def risk_score(prediction="churn_prediction", tenure="tenure", spend="total_spend",
                support_calls="support_calls", payment_delay="payment_delay",
                probability=None) -> Column:

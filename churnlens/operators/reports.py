@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import format_time, tenure_bucket_label
 from ..functions.params import age_band
-from ..functions.risk import gauge, risk_badge, risk_band, risk_score, round2
+from ..functions.risk import exact_mean, exact_sum, gauge, risk_badge, risk_band, risk_score, round2
 from ..schema import PAGE_COLUMNS, PREDICTION_COLUMNS
 
 TENURE_WIDTH = 10
@@ -34,7 +34,7 @@ def summary_stats(cohort: DataFrame) -> DataFrame:
     agg = cohort.agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_if(_is_churn()).alias("n_churn"),
-        F.avg("total_spend").alias("mean_spend"),
+        exact_mean("total_spend").alias("mean_spend"),
     )
     return agg.select(
         "total_customers",
@@ -94,7 +94,7 @@ def spend_by_tenure(cohort: DataFrame, width: int = TENURE_WIDTH,
     for i in range(buckets):
         hit = inside & (b == i)
         aggs.append(F.count_if(hit).alias(f"_n{i}"))
-        aggs.append(F.sum(F.when(hit, F.col("total_spend"))).alias(f"_s{i}"))
+        aggs.append(exact_sum(F.when(hit, F.col("total_spend"))).cast("double").alias(f"_s{i}"))
     one = cohort.agg(*aggs)
     structs = [
         F.struct(
@@ -149,12 +149,12 @@ def dashboard_report(cohort: DataFrame, width: int = TENURE_WIDTH,
     aggs = [
         F.count(F.lit(1)).alias("_total"),
         F.count_if(_is_churn()).alias("_churn"),
-        F.avg("total_spend").alias("_mean"),
+        exact_mean("total_spend").alias("_mean"),
     ]
     for i in range(buckets):
         hit = inside & (b == i)
         aggs.append(F.count_if(hit).alias(f"_n{i}"))
-        aggs.append(F.sum(F.when(hit, F.col("total_spend"))).alias(f"_s{i}"))
+        aggs.append(exact_sum(F.when(hit, F.col("total_spend"))).cast("double").alias(f"_s{i}"))
     one = cohort.agg(*aggs)
 
     def row(panel, label, value):
@@ -298,7 +298,7 @@ def churn_rate_by_segment(df: DataFrame) -> DataFrame:
     band = F.coalesce(age_band("age"), F.lit("other"))
     agg = df.groupBy("subscription_type", "contract_length", band.alias("age_band")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(_is_churn()).alias("n_churn"),
-        F.avg("total_spend").alias("_mean"))
+        exact_mean("total_spend").alias("_mean"))
     return agg.select(
         "subscription_type", "contract_length", "age_band", "n", "n_churn",
         round2(F.col("n_churn") * 100.0 / F.col("n")).alias("churn_rate"),

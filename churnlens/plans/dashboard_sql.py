@@ -67,7 +67,7 @@ PAGE_COUNTS_SQL = (
 SUMMARY_STATS_SQL = (
     "SELECT count(*) AS total_customers, "
     f"coalesce({_r2('100.0 * count(*) FILTER (WHERE churn_prediction = 1) / nullif(count(*), 0)')}, 0.0) AS churn_rate, "
-    f"coalesce({_r2('avg(total_spend)')}, 0.0) AS avg_spend "
+    f"coalesce({_r2('(sum(CAST(total_spend AS DECIMAL(38,12)))::DOUBLE / count(total_spend))')}, 0.0) AS avg_spend "
     f"FROM stored_predictions WHERE {_IN_30_DAYS}"
 )
 
@@ -96,7 +96,7 @@ SPEND_BY_TENURE_SQL = (
     "b AS (SELECT range AS bucket FROM range(6)) "
     "SELECT CAST(b.bucket AS INTEGER) AS bucket, "
     "CAST(b.bucket * 10 AS VARCHAR) || '-' || CAST(b.bucket * 10 + 10 AS VARCHAR) AS label, "
-    "count(c.customer_id) AS n, coalesce(avg(c.total_spend), 0.0) AS avg_spend "
+    "count(c.customer_id) AS n, coalesce((sum(CAST(c.total_spend AS DECIMAL(38,12)))::DOUBLE / count(c.total_spend)), 0.0) AS avg_spend "
     "FROM b LEFT JOIN c ON c.tenure >= 0 AND c.tenure < 60 AND floor(c.tenure / 10) = b.bucket "
     "WHERE (SELECT count(*) FROM c) > 0 GROUP BY b.bucket"
 )
@@ -111,7 +111,7 @@ SPEND_TRENDLINE_SQL = (
 
 DASHBOARD_REPORT_SQL = (
     f"WITH c AS (SELECT * FROM stored_predictions WHERE {_IN_30_DAYS}), "
-    "a AS (SELECT count(*) AS n, count(*) FILTER (WHERE churn_prediction = 1) AS k, avg(total_spend) AS m FROM c) "
+    "a AS (SELECT count(*) AS n, count(*) FILTER (WHERE churn_prediction = 1) AS k, (sum(CAST(total_spend AS DECIMAL(38,12)))::DOUBLE / count(total_spend)) AS m FROM c) "
     "SELECT 'summary' AS panel, 'total_customers' AS label, CAST(n AS DOUBLE) AS value FROM a "
     f"UNION ALL SELECT 'summary', 'churn_rate', coalesce({_r2('100.0 * k / nullif(n, 0)')}, 0.0) FROM a "
     f"UNION ALL SELECT 'summary', 'avg_spend', coalesce({_r2('m')}, 0.0) FROM a "
@@ -156,7 +156,7 @@ CHURN_RATE_BY_SEGMENT_SQL = (
     "WHEN age BETWEEN 31 AND 50 THEN '31-50' WHEN age >= 51 THEN '51+' ELSE 'other' END AS age_band, "
     "count(*) AS n, count(*) FILTER (WHERE churn_prediction = 1) AS n_churn, "
     f"{_r2('100.0 * count(*) FILTER (WHERE churn_prediction = 1) / count(*)')} AS churn_rate, "
-    f"{_r2('avg(total_spend)')} AS avg_spend FROM stored_predictions GROUP BY ALL"
+    f"{_r2('(sum(CAST(total_spend AS DECIMAL(38,12)))::DOUBLE / count(total_spend))')} AS avg_spend FROM stored_predictions GROUP BY ALL"
 )
 
 DAILY_CHURN_TREND_SQL = (

@@ -2,7 +2,8 @@
 
 import pytest
 
-from churnlens.plans import dashboard, dashboard_sql, ingest, ingest_sql, scoring, training, training_sql
+from churnlens.plans import (dashboard, dashboard_sql, ingest, ingest_sql, requests, requests_sql, scoring, training,
+                             training_sql)
 
 from conftest import duck, duck_rows, rows_of, tables
 
@@ -47,6 +48,9 @@ CASES = [
     (training.one_hot, training_sql.ONE_HOT_SQL),
     (training.fit_preprocessor, training_sql.FIT_PREPROCESSOR_SQL),
     (training.evaluate_auc, training_sql.EVALUATE_AUC_SQL),
+    (requests.request_log_reports, requests_sql.REQUEST_LOG_REPORTS_SQL),
+    (requests.request_log_page_counts, requests_sql.REQUEST_LOG_PAGE_COUNTS_SQL),
+    (requests.request_log_pages, requests_sql.REQUEST_LOG_PAGES_SQL),
 ]
 
 
