@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from . import sampling
 from .features import Preprocessor, drop_derived, fit_preprocessor
+from .partitioning import spread
 
 # Forest settings of the service: small and fast to retrain.
 FOREST_PARAMS = dict(numTrees=8, maxDepth=4, maxBins=32, minInstancesPerNode=5, seed=42)
@@ -87,7 +88,7 @@ def fit_model(train: DataFrame, label_col: str = "churn", params: dict | None =
 
 def score(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Apply the fitted chain; adds ``probability`` (of churn) and ``prediction`` (0/1)."""
-    scored = model.transform(drop_derived(df))
+    scored = model.transform(spread(drop_derived(df)))
     return scored.withColumn("churn_probability", churn_probability()).withColumn(
         "model_prediction", F.col("prediction").cast("int"))
 
@@ -100,8 +101,7 @@ def train_forest(labelled: DataFrame, cap: int = TRAINING_CAP, seed: int = SEED,
     if n_labelled == 0:
         return TrainedModel(None, None, 0, 0, 0, None)
     capped = sampling.capped_sample(labelled, cap, seed, n=n_labelled)
-    split = sampling.train_test_split(capped, weights, seed)
-    split = split.persist()
+    split = spread(sampling.train_test_split(capped, weights, seed)).persist()
     try:
         train = split.filter(F.col("split") == "train").drop("split")
         test = split.filter(F.col("split") == "test").drop("split")

@@ -17,9 +17,10 @@ keys and joined by equality:
   (keys, prediction_time), and each request reads the running totals of its
   key at its cutoff, an as-of lookup by one window over cells and requests.
 * Pages need positions in a sort order: the rows of every requested
-  (filters, sort) signature get exact positions from a range-partitioned
-  global ranking, and a request joins only the one or two 50-row position
-  buckets its page can touch.
+  (filters, sort) signature are ranked up to the deepest requested page end
+  (a window with a group limit applied on each task before the shuffle),
+  and a request joins only the one or two 50-row position buckets its page
+  can touch.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from ..functions.params import age_band, band_param, int_param, text_param
 from ..functions.risk import exact_sum, round2
 from ..operators.cohorts import timeframe_cutoff
-from ..operators.ordering import with_position
+from ..operators.partitioning import spread
 from ..operators.reports import MAX_PAGE_LENGTH
 from ..schema import PAGE_COLUMNS
 from ..sources.tables import stored_predictions, view_requests
@@ -75,18 +76,31 @@ def _substrings(text: Column, lengths: list[int]) -> Column:
     return F.flatten(F.array(*parts))
 
 
-def expand_rows(preds: DataFrame, lengths: list[int], with_search: bool) -> DataFrame:
-    """Each prediction row once per filter key combination it satisfies."""
+def expand_rows(preds: DataFrame, lengths: list[int], with_search: bool,
+                wanted: DataFrame | None = None) -> DataFrame:
+    """Each prediction row once per filter key combination it satisfies.
+
+    With ``wanted`` (the requested key combinations), search keys are cut to
+    the requested texts before the filter levels multiply the rows, and the
+    result keeps only requested combinations.
+    """
     sub = F.lower(F.col("subscription_type"))
-    out = preds.withColumn("sub_key", F.explode(_options(sub))).withColumn(
+    out = spread(preds)
+    if with_search:
+        found = F.array_distinct(F.concat(_substrings(F.lower(F.col("customer_id")), lengths),
+                                          _substrings(sub, lengths)))
+        keys = F.concat(F.array(F.lit(ANY)), F.transform(found, lambda s: F.concat(F.lit("="), s)))
+        out = out.withColumn("search_key", F.explode(keys))
+        if wanted is not None:
+            out = out.join(wanted.select("search_key").distinct(), "search_key", "left_semi")
+    else:
+        out = out.withColumn("search_key", F.lit(ANY))
+    out = out.withColumn("sub_key", F.explode(_options(sub))).withColumn(
         "band_key", F.explode(_options(age_band("age")))).withColumn(
         "pred_key", F.explode(_options(F.col("churn_prediction").cast("string"))))
-    if not with_search:
-        return out.withColumn("search_key", F.lit(ANY))
-    found = F.array_distinct(F.concat(_substrings(F.lower(F.col("customer_id")), lengths),
-                                      _substrings(sub, lengths)))
-    keys = F.concat(F.array(F.lit(ANY)), F.transform(found, lambda s: F.concat(F.lit("="), s)))
-    return out.withColumn("search_key", F.explode(keys))
+    if wanted is not None:
+        out = out.join(wanted, FILTER_KEYS, "left_semi")
+    return out
 
 
 def _search_lengths(keyed: DataFrame) -> list[int]:
@@ -103,12 +117,11 @@ def report_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
     """Summary metrics of every report request's cohort, as of its own time."""
     keyed = request_keys(requests).withColumn(
         "cutoff", timeframe_cutoff(F.coalesce(F.col("timeframe"), F.lit("30")), F.col("requested_at")))
-    cells = expand_rows(preds, [], with_search=False).groupBy(
+    wanted = keyed.select("sub_key", "band_key", "pred_key").distinct().withColumn("search_key", F.lit(ANY))
+    cells = expand_rows(preds, [], False, wanted).groupBy(
         "sub_key", "band_key", "pred_key", F.col("prediction_time").alias("t")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("churn_prediction") == 1).alias("k"),
         exact_sum("total_spend").alias("s"))
-    wanted = keyed.select("sub_key", "band_key", "pred_key").distinct()
-    cells = cells.join(wanted, ["sub_key", "band_key", "pred_key"], "left_semi")
     both = cells.select("sub_key", "band_key", "pred_key", "t", "n", "k", "s", F.lit(0).alias("kind"),
                         F.lit(None).cast("bigint").alias("request_id")).unionByName(
         keyed.select("sub_key", "band_key", "pred_key", F.col("cutoff").alias("t"), F.lit(0).cast("bigint").alias("n"),
@@ -131,7 +144,7 @@ def _matched(preds: DataFrame, keyed: DataFrame) -> DataFrame:
     """Prediction rows expanded to the requested filter signatures they satisfy."""
     lengths = _search_lengths(keyed)
     wanted = keyed.select(*FILTER_KEYS).distinct()
-    return expand_rows(preds, lengths, with_search=bool(lengths)).join(wanted, FILTER_KEYS, "left_semi")
+    return expand_rows(preds, lengths, bool(lengths), wanted)
 
 
 def _page_params(requests: DataFrame) -> DataFrame:
@@ -160,50 +173,54 @@ def page_count_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _sort_value(preds_expanded: DataFrame) -> DataFrame:
-    """A numeric ascending sort value per (row, requested order); descending is negated."""
-    idx = F.col("order_index")
-    desc = F.col("descending")
-    cases = None
+def _page_order(rows: DataFrame) -> list[Column]:
+    """The table's sort for each row's requested column and direction, ties by customer_id."""
+    idx, desc = F.col("order_index"), F.col("descending")
+    numeric = None
     for i, c in enumerate(PAGE_COLUMNS):
         if c in NUMERIC_SORTS:
             v = F.col(c).cast("double")
         elif c == "prediction_time":
             v = F.unix_micros(F.col(c)).cast("double")
-        elif c == "subscription_type":
-            v = F.col("_sub_rank").cast("double")
         else:
-            v = F.lit(0.0)
-        cases = F.when(idx == i, v) if cases is None else cases.when(idx == i, v)
-    value = cases
-    nan = F.isnan(value)
-    return preds_expanded.withColumn("_sort", F.struct(
-        F.when(desc, ~nan).otherwise(nan).alias("nan_rank"),
-        F.when(nan, F.lit(0.0)).when(desc, -value).otherwise(value).alias("v")))
+            continue
+        numeric = F.when(idx == i, v) if numeric is None else numeric.when(idx == i, v)
+    sub_index = PAGE_COLUMNS.index("subscription_type")
+    return [
+        F.when(~desc & (idx == 0), F.col("customer_id")).asc(),
+        F.when(desc & (idx == 0), F.col("customer_id")).desc(),
+        F.when(~desc & (idx == sub_index), F.col("subscription_type")).asc(),
+        F.when(desc & (idx == sub_index), F.col("subscription_type")).desc(),
+        F.when(~desc, numeric).asc(),
+        F.when(desc, numeric).desc(),
+        F.col("customer_id").asc(),
+    ]
 
 
 def page_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
-    """The customer ids on each requested page, with their positions in the full order."""
+    """The customer ids on each requested page, with their positions in the full order.
+
+    Rows are ranked within each requested (filters, sort) signature and only
+    ranks up to the deepest requested page end are kept, so Spark limits each
+    signature per task before the shuffle (a window group limit) and no
+    signature's rows are ranked in one task beyond that depth.
+    """
     params = _page_params(requests).filter((F.col("start") >= 0) & (F.col("length") >= 0)).withColumn(
         "n", F.least(F.col("length"), F.lit(MAX_PAGE_LENGTH))).filter(F.col("n") > 0)
+    deepest = params.agg(F.max(F.col("start") + F.col("n"))).first()[0]
     sig_cols = FILTER_KEYS + ["order_index", "descending"]
+    if deepest is None:
+        return params.select("request_id", F.lit(0).cast("bigint").alias("pos"), "customer_id").limit(0)
     orders = params.select(*sig_cols).distinct()
-    subs = preds.select("subscription_type").distinct()
-    sub_rank = subs.select("subscription_type", F.dense_rank().over(Window.orderBy("subscription_type")).alias("_sub_rank"))
-    rows = _matched(preds, params).join(sub_rank, "subscription_type", "left").join(orders, FILTER_KEYS)
-    rows = _sort_value(rows)
-    by_id_desc = (F.col("order_index") == 0) & F.col("descending")
-    rows = rows.withColumn("_key", F.struct(*[F.col(c) for c in sig_cols], F.col("_sort"), F.col("customer_id")))
-    ranked = with_position(rows.select("_key", "customer_id", *sig_cols), "_key", "_pos")
-    groups = ranked.groupBy(*sig_cols).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
-    placed = ranked.join(groups, sig_cols).withColumn(
-        "pos", F.when(by_id_desc, F.col("_size") - (F.col("_pos") - F.col("_first")))
-        .otherwise(F.col("_pos") - F.col("_first") + 1)).withColumn(
-        "_bucket", F.floor((F.col("pos") - 1) / F.lit(PAGE_BUCKET)))
+    rows = _matched(preds, params).join(orders, FILTER_KEYS)
+    w = Window.partitionBy(*sig_cols).orderBy(*_page_order(rows))
+    ranked = rows.select(*sig_cols, "customer_id", F.row_number().over(w).alias("pos")).filter(
+        F.col("pos") <= F.lit(int(deepest)))
+    placed = ranked.withColumn("_bucket", F.floor((F.col("pos") - 1) / F.lit(PAGE_BUCKET)))
     wants = params.withColumn("_bucket", F.explode(F.array_distinct(F.array(
         F.floor(F.col("start") / F.lit(PAGE_BUCKET)),
         F.floor((F.col("start") + F.col("n") - 1) / F.lit(PAGE_BUCKET))))))
-    hits = wants.join(placed.select(*sig_cols, "_bucket", "pos", "customer_id"), sig_cols + ["_bucket"])
+    hits = wants.join(placed, sig_cols + ["_bucket"])
     return hits.filter((F.col("pos") > F.col("start")) & (F.col("pos") <= F.col("start") + F.col("n"))).select(
         "request_id", F.col("pos").cast("bigint").alias("pos"), "customer_id")
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
+from ..operators.partitioning import spread
 from ..schema import RECORD_COLUMNS, RECORD_SCHEMA
 
 # Variant types that a JSON integer literal parses to.
@@ -40,7 +41,7 @@ def _text(value: Column) -> Column:
 def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_obj`` (object or NULL), ``_rec`` (typed fields) and ``_id_type``."""
     text = _text(F.col(value_col))
-    parsed = messages.withColumn("_text", text).withColumn(
+    parsed = spread(messages).withColumn("_text", text).withColumn(
         "_obj", F.from_json(F.col("_text"), "map<string,string>", _JSON_OPTIONS)
     ).withColumn("_rec", F.from_json(F.col("_text"), _DECODE_SCHEMA, _JSON_OPTIONS))
     return parsed.withColumn("_id_type", F.schema_of_variant(F.col("_rec.customer_id")))
