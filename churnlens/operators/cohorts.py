@@ -61,7 +61,7 @@ def age_band_predicate(band: Any, col: str = "age") -> Column:
     for name, (lo, hi) in AGE_BANDS.items():
         inside = (age >= lo) if hi is None else age.between(lo, hi)
         cond = cond | ((b == F.lit(name)) & inside)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def prediction_predicate(value: Any, col: str = "churn_prediction") -> Column:
