@@ -11,9 +11,8 @@ scores like any Spark model:
    all zeros and a feature with k known values has a block of width k;
 4. ``VectorAssembler`` in the order numerics, then the three blocks.
 
-Exact medians come from one global ``percentile_disc`` aggregate, whose
-buffer holds one counter per distinct value, so memory follows the number
-of distinct values, not rows.  ``approx_median_table`` uses bounded quantile
+Exact medians come from counts per distinct value and a distributed running
+count over them, so no task holds every value of a feature.  ``approx_median_table`` uses bounded quantile
 summaries with the 0.001 relative rank error of MLlib's ``Imputer``.
 """
 
@@ -40,28 +39,48 @@ def missing(col: str) -> Column:
     return c.isNull() | F.isnan(c)
 
 
+def lower_medians(df: DataFrame, cols: list[str] = NUMERIC_FEATURES) -> DataFrame:
+    """(feature, median): the lower median of each feature's usable values, exactly.
+
+    Values are counted per (feature, value) with map-side partial counts;
+    the running count over the sorted distinct values comes from a
+    range-partitioned prefix sum, so no task holds all values of a feature.
+    The median is the first value whose running count reaches (n + 1) // 2.
+    """
+    from .ordering import with_running_total
+
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), usable(c).alias("v")) for c in cols
+    ])).alias("p")).select("p.*").filter(F.col("v").isNotNull())
+    counts = long.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "_key", F.struct("feature", "v"))
+    running = with_running_total(counts, "_key", "n", "_before")
+    per_feature = running.groupBy("feature").agg(
+        F.min("_before").alias("_first"), F.sum("n").alias("_total"))
+    placed = running.join(F.broadcast(per_feature), "feature")
+    rank = (F.col("_total") + 1) / 2
+    k = F.floor(rank)
+    before = F.col("_before") - F.col("_first")
+    return placed.filter((before < k) & (before + F.col("n") >= k)).select("feature", F.col("v").alias("median"))
+
+
 def median_table(df: DataFrame, cols: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """Exact lower median, values used and values to fill, per numeric feature.
 
-    One global aggregate computes all features.  A feature without a usable
-    value has no median; ``fit_medians`` refuses such a fit.
+    A feature without a usable value has no median; ``fit_medians`` refuses
+    such a fit.
     """
     aggs = []
     for c in cols:
-        aggs += [
-            F.expr(
-                f"percentile_disc(0.5) WITHIN GROUP (ORDER BY CASE WHEN NOT isnan(CAST(`{c}` AS DOUBLE)) "
-                f"THEN CAST(`{c}` AS DOUBLE) END)").alias(f"{c}__median"),
-            F.count(usable(c)).alias(f"{c}__used"),
-            F.count_if(missing(c)).alias(f"{c}__filled"),
-        ]
+        aggs += [F.count(usable(c)).alias(f"{c}__used"), F.count_if(missing(c)).alias(f"{c}__filled")]
     one = df.agg(*aggs)
     rows = [
-        F.struct(F.lit(c).alias("feature"), F.col(f"{c}__median").alias("median"),
-                 F.col(f"{c}__used").alias("n_used"), F.col(f"{c}__filled").alias("n_filled"))
+        F.struct(F.lit(c).alias("feature"), F.col(f"{c}__used").alias("n_used"),
+                 F.col(f"{c}__filled").alias("n_filled"))
         for c in cols
     ]
-    return one.select(F.inline(F.array(*rows)))
+    counts = one.select(F.inline(F.array(*rows)))
+    return counts.join(lower_medians(df, cols), "feature", "left").select("feature", "median", "n_used", "n_filled")
 
 
 def approx_median_table(df: DataFrame, cols: list[str] = NUMERIC_FEATURES,

@@ -1,7 +1,8 @@
 """Exact positions in a global order, computed without a single-task sort.
 
 A stream's micro-batch of N consecutive messages is "position in offset
-order divided by N".  A global ``row_number()`` window would pull every row
+order divided by N"; a lower median is the value whose running count first
+reaches half the values.  A global ``row_number()`` window would pull every row
 into one task, so positions are built the distributed way:
 
 1. range-partition the (unique) keys and sort inside each partition;
@@ -18,29 +19,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_position(df: DataFrame, key: str, pos_col: str = "pos", partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in ascending ``key`` order (keys unique)."""
+def with_running_total(df: DataFrame, key: str, value: str | None = None, out: str = "_before",
+                       partitions: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` (or the count) over rows with a smaller ``key``.
+
+    Keys must be unique.  The keys and values are range-partitioned, frozen
+    with a reliable checkpoint, summed per partition, and the few partition
+    totals turned into starting offsets.
+    """
     spark = df.sparkSession
     from ..workspace import checkpoint_root
 
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = F.lit(1).cast("bigint") if value is None else F.col(value)
     keys = (
-        df.select(key)
+        df.select(key, v.alias("_v"))
         .repartitionByRange(n, key)
         .sortWithinPartitions(key)
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    counts = keys.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(
+    totals = keys.groupBy("_part").agg(F.sum("_v").alias("_t"))
+    starts = totals.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"),
-    ).select("_part", F.coalesce("_start", F.lit(0)).alias("_start"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1
-    positioned = keys.withColumn("_local", local).join(F.broadcast(starts), "_part").select(
-        key, (F.col("_start") + F.col("_local")).cast("bigint").alias(pos_col))
-    return df.join(positioned, key)
+        F.coalesce(F.sum("_t").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_start"))
+    local = F.coalesce(F.sum("_v").over(Window.partitionBy("_part").orderBy(key).rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    placed = keys.withColumn("_local", local).join(F.broadcast(starts), "_part").select(
+        key, (F.col("_start") + F.col("_local")).alias(out))
+    return df.join(placed, key)
+
+
+def with_position(df: DataFrame, key: str, pos_col: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in ascending ``key`` order (keys unique)."""
+    return with_running_total(df, key, None, pos_col, partitions).withColumn(pos_col, F.col(pos_col).cast("bigint"))
 
 
 def with_batch_id(df: DataFrame, key: str = "msg_offset", batch_size: int = 5000,

@@ -15,7 +15,8 @@ keys and joined by equality:
   number of requests.
 * Reports add a time bound: rows are first aggregated into cells of
   (keys, prediction_time), and each request reads the running totals of its
-  key at its cutoff, an as-of lookup by one window over cells and requests.
+  key at its cutoff: within the cutoff's day by a window per (keys, day),
+  beyond it by running totals over per-day sums.
 * Pages need positions in a sort order: the rows of every requested
   (filters, sort) signature are ranked up to the deepest requested page end
   (a window with a group limit applied on each task before the shuffle),
@@ -113,30 +114,68 @@ def _search_lengths(keyed: DataFrame) -> list[int]:
 FILTER_KEYS = ["sub_key", "band_key", "pred_key", "search_key"]
 
 
+REPORT_KEYS = ["sub_key", "band_key", "pred_key"]
+
+
+def _utc_day(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("bigint")
+
+
 def report_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
-    """Summary metrics of every report request's cohort, as of its own time."""
+    """Summary metrics of every report request's cohort, as of its own time.
+
+    Rows are aggregated into cells of (filter keys, prediction_time).  A
+    request's totals are the cells at or after its cutoff: the cells later on
+    the cutoff's own UTC day (a running sum inside each (keys, day) window)
+    plus every whole later day (a running sum over per-day totals, one row per
+    key and day).  No window holds more than one day of one key.
+    """
     keyed = request_keys(requests).withColumn(
-        "cutoff", timeframe_cutoff(F.coalesce(F.col("timeframe"), F.lit("30")), F.col("requested_at")))
-    wanted = keyed.select("sub_key", "band_key", "pred_key").distinct().withColumn("search_key", F.lit(ANY))
+        "cutoff", timeframe_cutoff(F.coalesce(F.col("timeframe"), F.lit("30")), F.col("requested_at"))).withColumn(
+        "day", _utc_day(F.col("cutoff")))
+    wanted = keyed.select(*REPORT_KEYS).distinct().withColumn("search_key", F.lit(ANY))
     cells = expand_rows(preds, [], False, wanted).groupBy(
-        "sub_key", "band_key", "pred_key", F.col("prediction_time").alias("t")).agg(
+        *REPORT_KEYS, F.col("prediction_time").alias("t")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("churn_prediction") == 1).alias("k"),
-        exact_sum("total_spend").alias("s"))
-    both = cells.select("sub_key", "band_key", "pred_key", "t", "n", "k", "s", F.lit(0).alias("kind"),
-                        F.lit(None).cast("bigint").alias("request_id")).unionByName(
-        keyed.select("sub_key", "band_key", "pred_key", F.col("cutoff").alias("t"), F.lit(0).cast("bigint").alias("n"),
+        exact_sum("total_spend").alias("s")).withColumn("day", _utc_day(F.col("t")))
+
+    # Within the cutoff's day: cells at or after the cutoff.
+    same_day = cells.select(*REPORT_KEYS, "day", "t", "n", "k", "s", F.lit(0).alias("kind"),
+                            F.lit(None).cast("bigint").alias("request_id")).unionByName(
+        keyed.select(*REPORT_KEYS, "day", F.col("cutoff").alias("t"), F.lit(0).cast("bigint").alias("n"),
                      F.lit(0).cast("bigint").alias("k"), F.lit(None).cast("decimal(38,12)").alias("s"),
                      F.lit(1).alias("kind"), "request_id"))
-    w = Window.partitionBy("sub_key", "band_key", "pred_key").orderBy(
-        F.col("t").desc(), F.col("kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = both.select("request_id", "kind", F.sum("n").over(w).alias("total"), F.sum("k").over(w).alias("n_churn"),
-                         F.sum("s").over(w).alias("spend")).filter(F.col("kind") == 1)
+    w_day = Window.partitionBy(*REPORT_KEYS, "day").orderBy(F.col("t").desc(), F.col("kind").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    part = same_day.select("request_id", "kind", *REPORT_KEYS, "day",
+                           F.sum("n").over(w_day).alias("n1"), F.sum("k").over(w_day).alias("k1"),
+                           F.sum("s").over(w_day).alias("s1")).filter(F.col("kind") == 1).drop("kind")
+
+    # Whole days after the cutoff's day, per distinct (keys, day) asked for.
+    per_day = cells.groupBy(*REPORT_KEYS, "day").agg(F.sum("n").alias("n"), F.sum("k").alias("k"),
+                                                     F.sum("s").alias("s"))
+    asked = keyed.select(*REPORT_KEYS, "day").distinct()
+    days = per_day.select(*REPORT_KEYS, "day", "n", "k", "s", F.lit(1).alias("kind")).unionByName(
+        asked.select(*REPORT_KEYS, "day", F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("k"),
+                     F.lit(None).cast("decimal(38,12)").alias("s"), F.lit(0).alias("kind")))
+    w_after = Window.partitionBy(*REPORT_KEYS).orderBy(F.col("day").desc(), F.col("kind").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    later = days.select(*REPORT_KEYS, "day", "kind", F.sum("n").over(w_after).alias("n2"),
+                        F.sum("k").over(w_after).alias("k2"), F.sum("s").over(w_after).alias("s2")).filter(
+        F.col("kind") == 0).drop("kind")
+
+    both = part.join(later, REPORT_KEYS + ["day"], "left")
+    total = F.coalesce("n1", F.lit(0)) + F.coalesce("n2", F.lit(0))
+    churn = F.coalesce("k1", F.lit(0)) + F.coalesce("k2", F.lit(0))
+    spend = (F.coalesce(F.col("s1"), F.lit(0).cast("decimal(38,12)")) +
+             F.coalesce(F.col("s2"), F.lit(0).cast("decimal(38,12)"))).cast("double")
+    totals = both.select("request_id", total.alias("total"), churn.alias("n_churn"), spend.alias("spend"))
     return totals.select(
         "request_id",
-        F.coalesce("total", F.lit(0)).cast("bigint").alias("total_customers"),
-        F.coalesce("n_churn", F.lit(0)).cast("bigint").alias("n_churn"),
+        F.col("total").cast("bigint").alias("total_customers"),
+        F.col("n_churn").cast("bigint").alias("n_churn"),
         F.coalesce(round2(F.try_divide(F.col("n_churn") * 100.0, F.col("total"))), F.lit(0.0)).alias("churn_rate"),
-        F.coalesce(round2(F.try_divide(F.col("spend").cast("double"), F.col("total").cast("double"))), F.lit(0.0)).alias("avg_spend"),
+        F.coalesce(round2(F.try_divide(F.col("spend"), F.col("total").cast("double"))), F.lit(0.0)).alias("avg_spend"),
     )
 
 
