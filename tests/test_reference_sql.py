@@ -61,3 +61,12 @@ def test_job_matches_reference_sql(spark, scale, job, sql):
     cols, expected = duck_rows(duck(scale), sql)
     assert df.columns == cols
     assert rows_of(df) == expected
+
+
+def test_stale_predictions_matches_reference_sql(spark):
+    from churnlens.plans import monitoring, monitoring_sql
+
+    for scale in ["sf0.01", "odd"]:
+        df = monitoring.stale_predictions(spark, tables(scale))
+        cols, expected = duck_rows(duck(scale), monitoring_sql.STALE_PREDICTIONS_SQL)
+        assert df.columns == cols and rows_of(df) == expected
