@@ -91,10 +91,22 @@ def csv_scan(spark: SparkSession, path: str, recursive: bool = True) -> DataFram
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
     )
+    return number_lines(meta)
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Add ``file_row``, the 1-based data line within its file, when it is missing.
+
+    Each file is read as one split in line order, so numbering by the read
+    order within a file gives its line numbers.  A window per file holds at
+    most one file's lines.
+    """
+    if "file_row" in rows.columns:
+        return rows.select(*[f.name for f in LANDED_SCHEMA.fields])
     from pyspark.sql import Window
 
     w = Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())
-    return meta.withColumn("file_row", F.row_number().over(w).cast("int")).select(
+    return rows.withColumn("file_row", F.row_number().over(w).cast("int")).select(
         *[f.name for f in LANDED_SCHEMA.fields])
 
 
