@@ -60,3 +60,14 @@ def test_csv_stream_picks_each_new_file_once(spark, scratch_dir):
     run()
     second = {r.source_file.rsplit("/", 1)[1]: (r.n_lines, r.n_valid) for r in job.files().collect()}
     assert second == {"a.csv": (3, 2), "c.csv": (1, 1)}
+
+
+def test_snapshot_of_a_file_stream(spark, scratch_dir):
+    from churnlens.streaming.sources import snapshot
+
+    landing = os.path.join(scratch_dir, "landing")
+    write_csv(landing, "a.csv", [row("1"), row("2")], time.time() - 50)
+    snap = snapshot(landed_csv_stream(spark, landing), os.path.join(scratch_dir, "snap"),
+                    os.path.join(scratch_dir, "ck"))
+    snap.createOrReplaceTempView("landed_snapshot")
+    assert spark.sql("SELECT count(*) AS n FROM landed_snapshot").first().n == 2
