@@ -177,3 +177,10 @@ TENURE_BUCKET_SQL = (
     "CAST(CAST(floor(tenure / 10) * 10 AS BIGINT) AS VARCHAR) || '-' || "
     "CAST(CAST(floor(tenure / 10) * 10 + 10 AS BIGINT) AS VARCHAR) END AS bucket_label FROM stored_predictions"
 )
+
+FORMAT_METRICS_SQL = (
+    f"WITH s AS ({SUMMARY_STATS_SQL}) "
+    "SELECT CAST(total_customers AS VARCHAR) AS total_text, "
+    "regexp_replace(regexp_replace(printf('%.2f', churn_rate), '0+$', ''), '\\.$', '') || '%' AS churn_rate_text, "
+    "'$' || printf('%.2f', avg_spend) AS avg_spend_text FROM s"
+)

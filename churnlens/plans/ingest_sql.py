@@ -99,3 +99,9 @@ PREDICTION_RECORD_SQL = (
     f"CAST(CASE WHEN {_CHURN_RULE} THEN 1 WHEN {_RETENTION_RULE} THEN 0 ELSE coalesce(churn, 0) END AS INTEGER) "
     "AS churn_prediction, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS prediction_time, source_file, file_row FROM i"
 )
+
+CSV_EXPORT_SQL = (
+    "SELECT customer_id, age, gender, tenure, usage_frequency, support_calls, payment_delay, subscription_type, "
+    "contract_length, total_spend, last_interaction, customer_feedback, churn_prediction, prediction_time "
+    "FROM stored_predictions"
+)

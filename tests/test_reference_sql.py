@@ -34,6 +34,8 @@ CASES = [
     (dashboard.daily_churn_trend, dashboard_sql.DAILY_CHURN_TREND_SQL),
     (dashboard.format_time_report, dashboard_sql.FORMAT_TIME_SQL),
     (dashboard.tenure_bucket, dashboard_sql.TENURE_BUCKET_SQL),
+    (dashboard.format_metrics, dashboard_sql.FORMAT_METRICS_SQL),
+    (scoring.csv_export, ingest_sql.CSV_EXPORT_SQL),
     (ingest.landed_file_ingest, ingest_sql.LANDED_FILE_INGEST_SQL),
     (ingest.business_rules, ingest_sql.BUSINESS_RULES_SQL),
     (ingest.rule_coverage, ingest_sql.RULE_COVERAGE_SQL),
