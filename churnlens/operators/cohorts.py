@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ..functions.params import (
     AGE_BANDS,
-    as_col,
     as_of_col,
     band_param,
     int_param,
@@ -145,7 +144,3 @@ def search(df: DataFrame, text: Any = None) -> DataFrame:
 def labelled(df: DataFrame, label: str = "churn") -> DataFrame:
     """Rows that carry a label."""
     return df.filter(F.col(label).isNotNull())
-
-
-def as_column(value: Any) -> Column:
-    return as_col(value)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..operators import features, model as M, sampling
 from ..operators.cohorts import labelled
-from ..schema import CATEGORICAL_FEATURES
 from ..sources.models import ModelStore
 from ..sources.tables import label_history
 from ..workspace import new_run_dir
@@ -119,7 +118,3 @@ def train_test_split(spark: SparkSession, root: str, weights=(0.8, 0.2), seed: i
 def capped_sample(spark: SparkSession, root: str, cap: int = 30_000, seed: int = 42) -> DataFrame:
     """Labelled history capped at about ``cap`` rows by uniform sampling."""
     return sampling.capped_sample(labelled(label_history(spark, root)), cap, seed)
-
-
-def category_columns() -> list[str]:
-    return list(CATEGORICAL_FEATURES)
