@@ -1,18 +1,20 @@
-"""Monitoring jobs: what ingest rejects, and which predictions are out of date.
+"""Monitoring jobs: what ingest rejects, which predictions are out of date, and
+how far newly landed records have drifted from the training history.
 
 Each job takes ``(spark, root)`` and reads the tables under ``root``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.formatting import utc_date
+from ..operators.features import usable
 from ..operators.quality import latest_record_per_customer
-from ..schema import RECORD_COLUMNS
+from ..schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, RECORD_COLUMNS
 from ..sources import landed, messages
-from ..sources.tables import customer_records, record_messages, stored_predictions
+from ..sources.tables import customer_records, label_history, record_messages, stored_predictions
 
 
 def rejects_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -57,3 +59,65 @@ def stale_predictions(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", "prediction_time", "landed_at", "source_file", "n_versions",
         ((F.unix_micros("landed_at") - F.unix_micros("prediction_time")) / F.lit(86_400_000_000.0)).alias(
             "days_behind"))
+
+
+# Population stability thresholds used by the drift report.
+PSI_MODERATE = 0.1
+PSI_MAJOR = 0.25
+_EPSILON = 1e-4
+
+
+def _binned(df: DataFrame, edges: DataFrame) -> DataFrame:
+    """(feature, bin) of every feature value of every row.
+
+    Numerics fall into the reference's decile bins ('q0'..'q9'); categories
+    are their exact text; NULL, NaN and blank values form the 'missing' bin.
+    """
+    numeric = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), usable(c).alias("v")) for c in NUMERIC_FEATURES
+    ])).alias("p")).select("p.*").join(F.broadcast(edges), "feature")
+    bin_of = F.when(F.col("v").isNull(), F.lit("missing")).otherwise(
+        F.concat(F.lit("q"), F.size(F.filter("edges", lambda e: e <= F.col("v"))).cast("string")))
+    numeric = numeric.select("feature", bin_of.alias("bin"))
+    text = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in CATEGORICAL_FEATURES
+    ])).alias("p")).select("p.*")
+    text = text.select("feature", F.when(F.col("v").isNull() | F.col("v").rlike(r"^\s*$"), F.lit("missing"))
+                       .otherwise(F.concat(F.lit("="), F.col("v"))).alias("bin"))
+    return numeric.unionByName(text)
+
+
+def feature_drift(reference: DataFrame, current: DataFrame) -> DataFrame:
+    """Population stability index per feature of ``current`` against ``reference``.
+
+    Decile edges of each numeric feature come from one approximate-quantile
+    aggregate over the reference (seven small arrays, broadcast); both sides
+    are then counted per (feature, bin) with partial aggregation and joined
+    on the bin.  psi = sum over bins of (c - r) x ln(c / r) with shares
+    floored at 1e-4.
+    """
+    probs = [i / 10 for i in range(1, 10)]
+    one = reference.agg(*[F.percentile_approx(usable(c), probs, 10_000).alias(c) for c in NUMERIC_FEATURES])
+    edges = one.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.array_distinct(F.col(c)).alias("edges")) for c in NUMERIC_FEATURES
+    ])).alias("p")).select("p.*")
+    ref = _binned(reference, edges).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n_ref"))
+    cur = _binned(current, edges).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("n_cur"))
+    joined = ref.join(cur, ["feature", "bin"], "full").fillna(0, ["n_ref", "n_cur"])
+    w = Window.partitionBy("feature")
+    r = F.greatest(F.col("n_ref") / F.sum("n_ref").over(w), F.lit(_EPSILON))
+    c = F.greatest(F.col("n_cur") / F.sum("n_cur").over(w), F.lit(_EPSILON))
+    parts = joined.select("feature", "n_ref", "n_cur", ((c - r) * F.log(c / r)).alias("part"))
+    psi = parts.groupBy("feature").agg(F.sum("part").alias("psi"), F.sum("n_ref").alias("n_reference"),
+                                        F.sum("n_cur").alias("n_current"), F.count(F.lit(1)).alias("n_bins"))
+    return psi.select("feature", "psi", "n_reference", "n_current", "n_bins",
+                      F.when(F.col("psi") >= PSI_MAJOR, F.lit("major"))
+                      .when(F.col("psi") >= PSI_MODERATE, F.lit("moderate"))
+                      .otherwise(F.lit("none")).alias("drift"))
+
+
+def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Feature drift of the valid landed records against the labelled training history."""
+    reference = label_history(spark, root).filter(F.col("churn").isNotNull())
+    current = landed.split_landed(customer_records(spark, root))[0]
+    return feature_drift(reference, current)
