@@ -220,7 +220,9 @@ def preprocessing_stages(medians: dict, features_col: str = "features") -> list:
         SQLTransformer(statement=impute_sql(medians)),
         StringIndexer(inputCols=[f"{c}_key" for c in CATEGORICAL_FEATURES], outputCols=idx_cols, handleInvalid="keep",
                       stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=idx_cols, outputCols=enc_cols, dropLast=True, handleInvalid="keep"),
+        # The indexer already maps NULL and unseen values to index k, its extra
+        # label; dropping the last slot turns that index into all zeros.
+        OneHotEncoder(inputCols=idx_cols, outputCols=enc_cols, dropLast=True, handleInvalid="error"),
         VectorAssembler(inputCols=NUMERIC_FEATURES + enc_cols, outputCol=features_col, handleInvalid="keep"),
     ]
 
