@@ -147,3 +147,14 @@ def test_batch_metrics_laws(spark, scale):
         assert r.n_decoded + r.n_rejected == r.n_read
         assert r.n_labelled + r.n_unlabelled == r.n_decoded
         assert 0 <= r.n_stored <= r.n_decoded
+
+
+def test_opt_in_limits_bound_a_batch(spark, scratch_dir):
+    root = tables("odd")
+    history = label_history(spark, root)
+    stream = ScoringStream(spark, os.path.join(scratch_dir, "state"), features.fit_medians(history),
+                           use_model=False, at=AT, shed_load=(1000, 300), store_cap=100)
+    batch = record_messages(spark, root)
+    stream.process(batch, 0)
+    assert stream.store.read().count() <= 100
+    assert stream.metrics().first().n_read < 1000
