@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least the default parallelism (no-op when already wide)."""
+    """``df`` spread over at least the default parallelism (no-op when already wide).
+
+    Call it on a scan, or on a persisted frame: asking for the partition
+    count of a frame with pending shuffles would run those shuffles.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import rules as R
 from ..operators import quality
+from ..operators.partitioning import spread
 from ..schema import RECORD_COLUMNS
 from ..sources import landed, messages
 from ..sources.tables import customer_records, decision_rules, record_messages
@@ -51,12 +52,12 @@ def record_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def message_decode(spark: SparkSession, root: str) -> DataFrame:
     """Typed records of the messages that decode."""
-    return messages.decode_messages(record_messages(spark, root))
+    return messages.decode_messages(spread(record_messages(spark, root)))
 
 
 def decode_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine table: messages that cannot become a record, with the reason."""
-    rejects = messages.decode_rejects(record_messages(spark, root))
+    rejects = messages.decode_rejects(spread(record_messages(spark, root)))
     path = os.path.join(new_run_dir(spark, "decode_rejects"), "quarantine")
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import utc_date
 from ..operators.features import usable
+from ..operators.partitioning import spread
 from ..operators.quality import latest_record_per_customer
 from ..schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, RECORD_COLUMNS
 from ..sources import landed, messages
@@ -25,7 +26,7 @@ def rejects_summary(spark: SparkSession, root: str) -> DataFrame:
     usable customer id ('null_id', 'blank_id', dated by the file's landing
     time).  Each row also gives the share of that day's inputs of the source.
     """
-    status = messages.decode_with_status(record_messages(spark, root), keep=["msg_offset", "msg_timestamp"])
+    status = messages.decode_with_status(spread(record_messages(spark, root)), keep=["msg_offset", "msg_timestamp"])
     topic = status.select(F.lit("topic").alias("source"), F.col("reason"),
                           utc_date("msg_timestamp").alias("day"))
     lines = landed.landed_lines(customer_records(spark, root))

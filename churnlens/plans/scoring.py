@@ -20,6 +20,7 @@ from ..functions.params import as_of_col
 from ..operators import features, model as M, sampling
 from ..operators.cohorts import Cohort, labelled
 from ..operators.ordering import with_batch_id
+from ..operators.partitioning import spread
 from ..operators.quality import first_by_offset
 from ..schema import PREDICTION_COLUMNS, RECORD_COLUMNS
 from ..sources import landed, messages
@@ -72,7 +73,7 @@ def score_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
-    return messages.decode_messages(record_messages(spark, root))
+    return messages.decode_messages(spread(record_messages(spark, root)))
 
 
 def prediction_upsert(spark: SparkSession, root: str, at=None) -> DataFrame:
@@ -130,7 +131,7 @@ def cap_rows(spark: SparkSession, root: str, n: int = 2000) -> DataFrame:
 
 def shed_load(spark: SparkSession, root: str, threshold: int = 10_000, target: int = 3_000) -> DataFrame:
     """Per-day batches above ``threshold`` rows sampled down to about ``target``."""
-    decoded = messages.decode_messages(record_messages(spark, root))
+    decoded = messages.decode_messages(spread(record_messages(spark, root)))
     with_day = decoded.withColumn("day", utc_date("msg_timestamp"))
     out = sampling.shed_load(with_day, "day", threshold, target, seed=42, id_cols=["msg_offset"])
     return out.select("msg_offset", "day", *RECORD_COLUMNS)
