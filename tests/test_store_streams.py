@@ -158,3 +158,29 @@ def test_opt_in_limits_bound_a_batch(spark, scratch_dir):
     stream.process(batch, 0)
     assert stream.store.read().count() <= 100
     assert stream.metrics().first().n_read < 1000
+
+
+def test_retraining_boundaries():
+    from churnlens.streaming.scoring import RetrainPolicy
+
+    policy = RetrainPolicy()
+    assert not policy.due(5, 100)
+    assert policy.due(5, 101)
+    assert not policy.due(6, 101)
+    assert policy.due(0, 101)
+
+
+def test_new_model_serves_from_the_next_batch(spark, scratch_dir):
+    from churnlens.sources.models import ModelStore
+    from churnlens.operators import model as M
+
+    hist = label_history(spark, tables("odd")).filter("churn IS NOT NULL")
+    trained = M.train_forest(hist, cap=2000)
+    store = ModelStore(spark, os.path.join(scratch_dir, "models"))
+    assert store.current(before_batch=0) is None
+    store.publish(trained.model, -1)
+    store.publish(trained.model, 5)
+    assert store.latest_version(before_batch=5) == 0
+    assert store.latest_version(before_batch=6) == 1
+    reopened = ModelStore(spark, os.path.join(scratch_dir, "models"))
+    assert reopened.latest_version(before_batch=5) == 0 and reopened.latest_version(before_batch=9) == 1
