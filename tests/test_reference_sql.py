@@ -72,3 +72,21 @@ def test_stale_predictions_matches_reference_sql(spark):
         df = monitoring.stale_predictions(spark, tables(scale))
         cols, expected = duck_rows(duck(scale), monitoring_sql.STALE_PREDICTIONS_SQL)
         assert df.columns == cols and rows_of(df) == expected
+
+
+@pytest.mark.parametrize("job,sql", [
+    (dashboard.format_time_report, dashboard_sql.FORMAT_TIME_SQL),
+    (dashboard.latest_predictions, dashboard_sql.LATEST_PREDICTIONS_SQL),
+    (dashboard.daily_churn_trend, dashboard_sql.DAILY_CHURN_TREND_SQL),
+    (scoring.csv_export, ingest_sql.CSV_EXPORT_SQL),
+    (requests.request_log_reports, requests_sql.REQUEST_LOG_REPORTS_SQL),
+], ids=["format_time", "latest_predictions", "daily_churn_trend", "csv_export", "request_log_reports"])
+def test_results_do_not_depend_on_session_time_zone(spark, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = job(spark, tables("sf0.01"))
+        cols, expected = duck_rows(duck("sf0.01"), sql)
+        assert rows_of(df) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
