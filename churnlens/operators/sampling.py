@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 _SCALE = float(1 << 53)
 
 
-def uniform(seed: int, cols: list) -> Column:
-    """A deterministic draw in [0, 1) from the seed and the given columns."""
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) if isinstance(c, str) else c for c in cols])
+def uniform(seed: int, cols: list, purpose: str = "") -> Column:
+    """A deterministic draw in [0, 1) from the seed, a purpose and the given columns.
+
+    Each sampling step passes its own ``purpose``, so a split taken after a
+    capped sample draws independently of the draw that kept the row.
+    """
+    h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), *[F.col(c) if isinstance(c, str) else c for c in cols])
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_SCALE)
 
 
-def bernoulli(df: DataFrame, fraction, seed: int, cols: list | None = None) -> DataFrame:
+def bernoulli(df: DataFrame, fraction, seed: int, cols: list | None = None, purpose: str = "sample") -> DataFrame:
     """Keep each row independently with probability ``fraction`` (a number or Column)."""
     cols = df.columns if cols is None else cols
     f = fraction if isinstance(fraction, Column) else F.lit(float(fraction))
-    return df.filter(uniform(seed, cols) < f)
+    return df.filter(uniform(seed, cols, purpose) < f)
 
 
 def capped_sample(df: DataFrame, cap: int = 30_000, seed: int = 42, n: int | None = None) -> DataFrame:
@@ -33,13 +37,13 @@ def capped_sample(df: DataFrame, cap: int = 30_000, seed: int = 42, n: int | Non
     n = df.count() if n is None else n
     if n <= cap:
         return df
-    return bernoulli(df, cap / n, seed)
+    return bernoulli(df, cap / n, seed, purpose="cap")
 
 
 def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataFrame:
     """Label each row 'train' or 'test' by its draw; repeats share a split."""
     train_share = weights[0] / float(sum(weights))
-    u = uniform(seed, df.columns)
+    u = uniform(seed, df.columns, "split")
     return df.withColumn("split", F.when(u < train_share, F.lit("train")).otherwise(F.lit("test")))
 
 
@@ -53,7 +57,7 @@ def shed_load(df: DataFrame, batch_col: str, threshold: int = 10_000, target: in
     sizes = df.groupBy(batch_col).agg(F.count(F.lit(1)).alias("_size"))
     joined = df.join(sizes, batch_col)
     cols = [batch_col] + (id_cols if id_cols is not None else [c for c in df.columns if c != batch_col])
-    keep = (F.col("_size") <= threshold) | (uniform(seed, cols) < F.lit(float(target)) / F.col("_size"))
+    keep = (F.col("_size") <= threshold) | (uniform(seed, cols, "shed") < F.lit(float(target)) / F.col("_size"))
     return joined.filter(keep).drop("_size")
 
 

@@ -64,3 +64,12 @@ def test_cap_rows_keeps_smallest_offsets(spark):
     for r in per:
         assert r.n == 100
         assert decoded.filter(F.col("msg_offset") <= r.m).count() == 100
+
+
+def test_split_after_cap_is_independent(spark):
+    df = spark.range(0, 50000).select("id", (F.col("id") % 3 == 0).cast("int").alias("churn"))
+    capped = sampling.capped_sample(df, 30000, 42)
+    split = sampling.train_test_split(capped, (0.8, 0.2), 42)
+    n = split.count()
+    test_share = split.filter("split = 'test'").count() / n
+    assert abs(test_share - 0.2) <= 0.01
