@@ -54,7 +54,9 @@ def lower_medians(df: DataFrame, cols: list[str] = NUMERIC_FEATURES) -> DataFram
     ])).alias("p")).select("p.*").filter(F.col("v").isNotNull())
     counts = long.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "_key", F.struct("feature", "v"))
-    running = with_running_total(counts, "_key", "n", "_before")
+    # Distinct values are far fewer than rows: one range partition per core.
+    running = with_running_total(counts, "_key", "n", "_before",
+                                 partitions=df.sparkSession.sparkContext.defaultParallelism)
     per_feature = running.groupBy("feature").agg(
         F.min("_before").alias("_first"), F.sum("n").alias("_total"))
     placed = running.join(F.broadcast(per_feature), "feature")
