@@ -124,7 +124,7 @@ def test_feed_emits_each_prediction_once_across_restart(spark, scratch_dir):
     store.seed(preds.filter(F.col("customer_id") < "5"))
     for job, ck in ((feed, ck1), (counts, ck2)):
         job.start(S.prediction_stream(spark, store.path), ck, {"availableNow": True}).awaitTermination()
-    store._append(preds.filter(F.col("customer_id") >= "5"))
+    store.append(preds.filter(F.col("customer_id") >= "5"))
     for job, ck in ((feed, ck1), (counts, ck2)):
         job.start(S.prediction_stream(spark, store.path), ck, {"availableNow": True}).awaitTermination()
     msgs = feed.messages()
