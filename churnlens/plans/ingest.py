@@ -22,13 +22,30 @@ from ..workspace import new_run_dir
 
 
 def ingest_landed(records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Split landed rows into valid records and rejects and store both tables."""
+    """Split landed rows into valid records and rejects and store both, in one pass.
+
+    The de-duplicated lines are written once, partitioned by ``kind``
+    ('valid' or 'reject'), so the de-duplication shuffle runs once; each
+    side is read back with partition pruning.
+    """
     spark = records.sparkSession
-    valid, rejects = landed.split_landed(records)
-    valid_path, rejects_path = os.path.join(out_dir, "records"), os.path.join(out_dir, "rejects")
-    landed.write_table(valid, valid_path)
-    landed.write_table(rejects, rejects_path)
-    return spark.read.parquet(valid_path), spark.read.parquet(rejects_path)
+    lines = landed.landed_lines(records)
+    ok = landed.has_key()
+    both = lines.select(
+        F.when(ok, landed.trimmed_id()).alias("customer_id"),
+        *[F.col(c) for c in RECORD_COLUMNS[1:]],
+        "source_file", "file_row",
+        F.when(~ok, F.col("customer_id")).alias("raw_customer_id"),
+        F.when(~ok & F.col("customer_id").isNull(), F.lit("null_id"))
+        .when(~ok, F.lit("blank_id")).alias("reason"),
+        F.when(ok, F.lit("valid")).otherwise(F.lit("reject")).alias("kind"),
+    )
+    path = os.path.join(out_dir, "landed")
+    landed.write_table(both, path, partition_by=["kind"])
+    stored = spark.read.parquet(path)
+    valid = stored.filter(F.col("kind") == "valid").select("customer_id", *RECORD_COLUMNS[1:], "source_file", "file_row")
+    rejects = stored.filter(F.col("kind") == "reject").select("source_file", "file_row", "raw_customer_id", "reason")
+    return valid, rejects
 
 
 def landed_file_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -19,3 +19,14 @@ def test_rejects_summary_adds_up(spark):
     assert summary.filter((F.col("share") <= 0) | (F.col("share") > 1)).count() == 0
     reasons = {r.reason for r in summary.select("reason").distinct().collect()}
     assert reasons <= {"malformed", "no_key", "null_id", "blank_id"}
+
+
+def test_landed_ingest_stores_valid_and_rejects_in_one_pass(spark, scratch_dir):
+    from churnlens.plans.ingest import ingest_landed
+
+    records = customer_records(spark, tables("odd"))
+    valid, rejects = ingest_landed(records, scratch_dir)
+    lines = landed.landed_lines(records)
+    assert valid.count() + rejects.count() == lines.count()
+    assert valid.filter(F.col("customer_id").isNull() | (F.col("customer_id") == "")).count() == 0
+    assert rejects.exceptAll(landed.rejected_lines(lines)).count() == 0
