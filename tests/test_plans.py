@@ -45,3 +45,12 @@ def test_pages_rank_with_a_group_limit(spark):
 def test_no_python_evaluation(spark, job):
     plan = formatted(job(spark, tables("sf0.01")))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [requests.request_log_reports, requests.request_log_page_counts,
+                                 requests.request_log_pages, scoring.batch_metrics, scoring.prediction_record,
+                                 ingest.latest_record_per_customer, dashboard.dashboard_report,
+                                 dashboard.cohort_risk_band])
+def test_no_pairing_joins(spark, job):
+    plan = formatted(job(spark, tables("sf0.01")))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
