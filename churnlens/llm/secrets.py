@@ -32,6 +32,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Mean log-likelihood ratio per character pair from which a string counts as random.
 RANDOM_FROM = 0.6
+#: The weight, in pairs, of a character's overall frequency in the models.
+PRIOR_PAIRS = 10
 TRAINING_DOCUMENTS = 1_000
 TRAINING_STRINGS = 20_000
 MASK = "[secret]"
@@ -104,12 +106,15 @@ def train(samples: DataFrame) -> Randomness:
     counts = {(r["random"], r["a"], r["b"]): r["count"] for r in pairs.groupBy("random", "a", "b").count().collect()}
     places = range(1, len(ALPHABET) + 1)
 
-    def log_probability(random: bool, a: int, b: int, row: dict) -> float:
-        return log((counts.get((random, a, b), 0) + 0.5) / (row[random, a] + 0.5 * len(ALPHABET)))
+    def log_probabilities(random: bool) -> list[float]:
+        """Of each character after each other one; rare pairs lean on how common the character is at all."""
+        after = {a: sum(counts.get((random, a, b), 0) for b in places) for a in places}
+        alone = {b: sum(counts.get((random, a, b), 0) for a in places) + 0.5 for b in places}
+        common = {b: n / sum(alone.values()) for b, n in alone.items()}
+        return [log((counts.get((random, a, b), 0) + PRIOR_PAIRS * common[b]) / (after[a] + PRIOR_PAIRS))
+                for a in places for b in places]
 
-    row = {(r, a): sum(counts.get((r, a, b), 0) for b in places) for r in (True, False) for a in places}
-    return Randomness(",".join(f"{log_probability(True, a, b, row) - log_probability(False, a, b, row):.4f}"
-                               for a in places for b in places))
+    return Randomness(",".join(f"{x - y:.4f}" for x, y in zip(log_probabilities(True), log_probabilities(False), strict=True)))
 
 
 def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -207,10 +207,11 @@ def _members(file) -> Iterator[bytes]:
             continue
         unpacker, parts = zlib.decompressobj(31), []
         while not unpacker.eof:
-            parts.append(unpacker.decompress(rest or file.read(1 << 16)))
-            rest = b""
-            if not unpacker.eof and file.tell() == file.size():
+            piece = rest or file.read(1 << 16)
+            if not piece:
                 raise ValueError("archive ends inside a record")
+            parts.append(unpacker.decompress(piece))
+            rest = b""
         rest = unpacker.unused_data
         packer = zlib.compressobj(0, zlib.DEFLATED, -15)
         yield packer.compress(b"".join(parts)) + packer.flush()
