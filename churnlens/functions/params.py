@@ -45,9 +45,13 @@ def as_of_col(as_of=None) -> Column:
 
 
 def int_param(text) -> Column:
-    """The integer a text parameter spells after trimming spaces, else NULL."""
+    """The integer a text parameter spells after trimming spaces, else NULL.
+
+    An integer beyond 64 bits counts as the largest or smallest one within.
+    """
     t = F.trim(as_col(text).cast("string"))
-    return F.when(t.rlike(_INTEGER_TEXT), t.try_cast("bigint"))
+    beyond = F.when(t.startswith("-"), F.lit(-2 ** 63 + 1)).otherwise(F.lit(2 ** 63 - 1))
+    return F.when(t.rlike(_INTEGER_TEXT), F.coalesce(t.try_cast("bigint"), beyond))
 
 
 def timeframe_days(text, default: int = 30) -> Column:

@@ -23,11 +23,14 @@ def exact_sum(col) -> Column:
 
 
 def exact_mean(col) -> Column:
-    """Mean of a money column from an exact decimal sum; a non-finite value falls back to ``avg``."""
+    """Mean of a money column from an exact decimal sum.
+
+    Where a value, or the sum, does not fit the decimal type, it is the plain ``avg``.
+    """
     c = col_of(col)
-    odd = F.count_if(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))))
-    exact = F.try_divide(exact_sum(c).cast("double"), F.count(c).cast("double"))
-    return F.when(odd > 0, F.avg(c)).otherwise(exact)
+    fits = F.count(c) == F.count(c.try_cast(MONEY))
+    exact = F.try_divide(F.try_sum(c.try_cast(MONEY)).cast("double"), F.count(c).cast("double"))
+    return F.coalesce(F.when(fits, exact), F.avg(c))
 
 
 def risk_score(prediction="churn_prediction", tenure="tenure", spend="total_spend",

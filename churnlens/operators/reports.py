@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formatting import format_time, tenure_bucket_label
 from ..functions.params import age_band
-from ..functions.risk import exact_mean, exact_sum, gauge, risk_badge, risk_band, risk_score, round2
+from ..functions.risk import exact_mean, gauge, risk_badge, risk_band, risk_score, round2
 from ..schema import PAGE_COLUMNS, PREDICTION_COLUMNS
 
 TENURE_WIDTH = 10
@@ -94,14 +94,14 @@ def spend_by_tenure(cohort: DataFrame, width: int = TENURE_WIDTH,
     for i in range(buckets):
         hit = inside & (b == i)
         aggs.append(F.count_if(hit).alias(f"_n{i}"))
-        aggs.append(exact_sum(F.when(hit, F.col("total_spend"))).cast("double").alias(f"_s{i}"))
+        aggs.append(exact_mean(F.when(hit, F.col("total_spend"))).alias(f"_m{i}"))
     one = cohort.agg(*aggs)
     structs = [
         F.struct(
             F.lit(i).alias("bucket"),
             F.lit(f"{i * width}-{(i + 1) * width}").alias("label"),
             F.col(f"_n{i}").alias("n"),
-            F.coalesce(F.try_divide(F.col(f"_s{i}"), F.col(f"_n{i}")), F.lit(0.0)).alias("avg_spend"),
+            F.coalesce(F.col(f"_m{i}"), F.lit(0.0)).alias("avg_spend"),
         )
         for i in range(buckets)
     ]
@@ -154,7 +154,7 @@ def dashboard_report(cohort: DataFrame, width: int = TENURE_WIDTH,
     for i in range(buckets):
         hit = inside & (b == i)
         aggs.append(F.count_if(hit).alias(f"_n{i}"))
-        aggs.append(exact_sum(F.when(hit, F.col("total_spend"))).cast("double").alias(f"_s{i}"))
+        aggs.append(exact_mean(F.when(hit, F.col("total_spend"))).alias(f"_m{i}"))
     one = cohort.agg(*aggs)
 
     def row(panel, label, value):
@@ -162,22 +162,23 @@ def dashboard_report(cohort: DataFrame, width: int = TENURE_WIDTH,
                         value.cast("double").alias("value"))
 
     total = F.col("_total")
-    fixed = one.select(F.inline(F.array(
+    fixed = F.array(
         row("summary", "total_customers", total),
         row("summary", "churn_rate", F.coalesce(round2(F.try_divide(F.col("_churn") * 100.0, total)), F.lit(0.0))),
         row("summary", "avg_spend", F.coalesce(round2("_mean"), F.lit(0.0))),
         row("churn", "Churn", F.col("_churn")),
         row("churn", "No Churn", total - F.col("_churn")),
-    )))
-    tenure_rows = one.filter(total > 0).select(F.inline(F.array(*[
+    )
+    tenure_rows = F.array(*[
         row("tenure_spend", f"{i * width}-{(i + 1) * width}",
-            F.coalesce(F.try_divide(F.col(f"_s{i}"), F.col(f"_n{i}")), F.lit(0.0)))
+            F.coalesce(F.col(f"_m{i}"), F.lit(0.0)))
         for i in range(buckets)
-    ])))
+    ])
+    totals = one.select(F.inline(F.concat(fixed, F.when(total > 0, tenure_rows).otherwise(F.slice(tenure_rows, 1, 0)))))
     subs = subscription_distribution(cohort).select(
         F.lit("subscription").alias("panel"), F.col("subscription_type").alias("label"),
         F.col("n").cast("double").alias("value"))
-    return fixed.unionByName(subs).unionByName(tenure_rows)
+    return totals.unionByName(subs)
 
 
 def _newest_first() -> list[Column]:

@@ -189,7 +189,7 @@ def _matched(preds: DataFrame, keyed: DataFrame) -> DataFrame:
 def _page_params(requests: DataFrame) -> DataFrame:
     return request_keys(requests).select(
         "*",
-        F.coalesce("start_row", F.lit(0)).alias("start"),
+        F.coalesce("start_row", F.lit(0)).cast("bigint").alias("start"),
         F.coalesce("page_length", F.lit(10)).alias("length"),
         F.least(F.greatest(F.coalesce("order_column", F.lit(0)), F.lit(0)), F.lit(len(PAGE_COLUMNS) - 1)).alias("order_index"),
         (F.coalesce(F.col("order_dir"), F.lit("asc")) == F.lit("desc")).alias("descending"),

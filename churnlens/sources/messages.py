@@ -3,15 +3,16 @@
 A message value is the UTF-8 text of one JSON object with the 13 record keys.
 Decoding is done by ``from_json`` on the executors, two parses per message:
 
-* the value as ``map<string,string>``, which is NULL exactly when the text is
-  not one JSON object (empty, truncated, not JSON, an array): 'malformed';
+* the value in brackets as an array of maps, which has one element exactly when
+  the text is one JSON object; all else (empty, truncated, followed by more
+  text, not JSON, an array) is 'malformed';
 * the value against the record schema with ``customer_id`` as a VARIANT, so
   the id's JSON type is known.  A JSON string is kept as given (leading zeros
   too); an integer becomes its decimal digits; anything else (absent, null,
   fractional, boolean, object) is 'no_key'.
 
-Integer fields take JSON integers only: ``30.0``, ``3e1`` or ``NaN`` become
-NULL.  ``total_spend`` takes any JSON number, and NaN stays NaN.  Unknown
+String fields take JSON strings only, ``churn`` only 0 and 1.  Integer fields take JSON integers only: ``30.0``, ``3e1`` or ``NaN`` become
+NULL.  ``total_spend`` takes any JSON number, not quoted ones, and NaN stays NaN.  Unknown
 keys are ignored.
 """
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from ..schema import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -40,18 +41,34 @@ def _text(value: Column) -> Column:
 def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_obj`` (object or NULL), ``_rec`` (typed fields) and ``_id_type``."""
     text = _text(F.col(value_col))
-    parsed = messages.withColumn("_text", text).withColumn(
-        "_obj", F.from_json(F.col("_text"), "map<string,string>", _JSON_OPTIONS)
-    ).withColumn("_rec", F.from_json(F.col("_text"), _DECODE_SCHEMA, _JSON_OPTIONS))
+    one = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
+    parsed = messages.withColumn("_text", text).withColumn("_obj", F.when(F.size(one) == 1, one[0]))
+    parsed = parsed.withColumn("_rec", F.from_json(F.col("_text"), _DECODE_SCHEMA, _JSON_OPTIONS))
     return parsed.withColumn("_id_type", F.schema_of_variant(F.col("_rec.customer_id")))
 
 
 def _key_text() -> Column:
     t = F.col("_id_type")
+    digits = F.col("_obj")["customer_id"]
     return F.when(
         (t == "STRING") | t.isin(*_INTEGER_VARIANTS),
         F.variant_get(F.col("_rec.customer_id"), "$", "string"),
-    )
+    ).when(digits.rlike("^-?[0-9]+$"), digits)  # an integer beyond 64 bits
+
+
+def _quoted(field: str) -> Column:
+    """Whether the message gives a field as a JSON string; quotes inside strings are escaped and don't match."""
+    return F.col("_text").rlike(f'"{field}"\\s*:\\s*"')
+
+
+def _fields() -> list[Column]:
+    """The record's fields, NULL where the JSON value is of another type."""
+    values = {"churn": F.when(F.col("_rec.churn").isin(0, 1), F.col("_rec.churn")),
+              "total_spend": F.when(~_quoted("total_spend"), F.col("_rec.total_spend"))}
+    for f in RECORD_SCHEMA.fields:
+        if isinstance(f.dataType, StringType):
+            values[f.name] = F.when(_quoted(f.name), F.col(f"_rec.{f.name}"))
+    return [_key_text().alias("customer_id")] + [values.get(c, F.col(f"_rec.{c}")).alias(c) for c in RECORD_COLUMNS[1:]]
 
 
 def reject_reason() -> Column:
@@ -63,8 +80,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     """Typed customer records of the messages that decode, with ``keep`` columns first."""
     keep = ["msg_offset", "msg_timestamp"] if keep is None else keep
     parsed = parse_messages(messages)
-    fields = [_key_text().alias("customer_id")] + [F.col(f"_rec.{c}").alias(c) for c in RECORD_COLUMNS[1:]]
-    return parsed.filter(reject_reason().isNull()).select(*[F.col(c) for c in keep], *fields)
+    return parsed.filter(reject_reason().isNull()).select(*[F.col(c) for c in keep], *_fields())
 
 
 def decode_rejects(messages: DataFrame) -> DataFrame:
@@ -78,8 +94,7 @@ def decode_with_status(messages: DataFrame, keep: list[str] | None = None) -> Da
     """Every message with ``reason`` (NULL when it decodes) and its typed fields."""
     keep = ["msg_offset", "msg_timestamp"] if keep is None else keep
     parsed = parse_messages(messages)
-    fields = [_key_text().alias("customer_id")] + [F.col(f"_rec.{c}").alias(c) for c in RECORD_COLUMNS[1:]]
-    return parsed.select(*[F.col(c) for c in keep], reject_reason().alias("reason"), *fields)
+    return parsed.select(*[F.col(c) for c in keep], reject_reason().alias("reason"), *_fields())
 
 
 def encode_record(df: DataFrame) -> Column:

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,3 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "churnlens", job, uuid.uuid4().hex)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A job's own Parquet table, or None before its first write; other failures are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

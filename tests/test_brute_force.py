@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from churnlens.plans import scoring, training
 from churnlens.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
-from conftest import tables
+from shared_helpers import tables
 
 
 def _usable(v):

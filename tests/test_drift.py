@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from churnlens.plans import monitoring
 from churnlens.sources.tables import label_history
 
-from conftest import tables
+from shared_helpers import tables
 
 
 def test_history_has_no_drift_against_itself(spark):

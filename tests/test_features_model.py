@@ -10,7 +10,7 @@ from churnlens.plans import scoring, training
 from churnlens.schema import HISTORY_SCHEMA
 from churnlens.sources.tables import label_history
 
-from conftest import tables
+from shared_helpers import tables
 
 
 def history_rows(spark, rows):

@@ -9,7 +9,7 @@ from churnlens.plans import ingest
 from churnlens.schema import MESSAGE_SCHEMA, RECORD_COLUMNS
 from churnlens.sources import messages
 
-from conftest import tables
+from shared_helpers import tables
 
 INT_FIELDS = {"age", "tenure", "usage_frequency", "support_calls", "payment_delay", "last_interaction", "churn"}
 STR_FIELDS = {"gender", "subscription_type", "contract_length", "customer_feedback"}
@@ -110,3 +110,15 @@ def test_publish_round_trip(spark):
     for row in published.limit(200).collect():
         obj = json.loads(row.value)
         assert set(obj) == set(RECORD_COLUMNS) and isinstance(obj["customer_id"], str)
+
+
+def test_only_one_whole_object_with_fields_of_the_right_type_decodes(spark):
+    # Messages made up for the test.
+    texts = ['{"customer_id": 1} junk', '{"customer_id": 1}{"customer_id": 2}', '{"customer_id": 12345678901234567890}',
+             '{"customer_id": "7", "gender": 7, "churn": 2, "total_spend": "NaN"}', '{"customer_id": 8, "churn": 1, "total_spend": NaN}']
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "msg_offset bigint, value binary")
+    got = {r.msg_offset: r for r in messages.decode_with_status(rows, keep=["msg_offset"]).collect()}
+    assert [got[i].reason for i in range(5)] == ["malformed", "malformed", None, None, None]
+    assert got[2].customer_id == "12345678901234567890"
+    assert (got[3].gender, got[3].churn, got[3].total_spend) == (None, None, None)
+    assert got[4].churn == 1 and got[4].total_spend != got[4].total_spend

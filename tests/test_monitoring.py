@@ -5,7 +5,7 @@ from churnlens.schema import MESSAGE_SCHEMA
 from churnlens.sources import landed, messages
 from churnlens.sources.tables import customer_records
 
-from conftest import tables
+from shared_helpers import tables
 
 
 def test_rejects_summary_adds_up(spark):

@@ -8,7 +8,7 @@ import pytest
 from churnlens.operators.cohorts import Cohort
 from churnlens.plans import dashboard, ingest, requests, scoring
 
-from conftest import tables
+from shared_helpers import tables
 
 
 def formatted(df) -> str:

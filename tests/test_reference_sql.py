@@ -5,7 +5,7 @@ import pytest
 from churnlens.plans import (dashboard, dashboard_sql, ingest, ingest_sql, requests, requests_sql, scoring, training,
                              training_sql)
 
-from conftest import duck, duck_rows, rows_of, tables
+from shared_helpers import duck, duck_rows, rows_of, tables
 
 CASES = [
     (dashboard.filter_timeframe, dashboard_sql.FILTER_TIMEFRAME_SQL),

@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+
 from churnlens.functions import rules as R
 from churnlens.operators import cohorts
 from churnlens.schema import PREDICTION_SCHEMA
@@ -117,3 +119,13 @@ def test_cohort_is_intersection_of_filters(spark):
                cohorts.filter_age_band(df, "31-50"), cohorts.filter_prediction(df, "1")]
     inter = set.intersection(*[{r.customer_id for r in s.collect()} for s in singles])
     assert both == inter and both
+
+
+def test_integers_and_spends_of_any_size_count(spark):
+    from churnlens.functions.params import int_param
+    from churnlens.functions.risk import exact_mean
+
+    rows = spark.createDataFrame([("99999999999999999999", 100.0), ("-99999999999999999999", 100.0), (" 7 ", 1e30)], "t string, s double")
+    big, small, seven = [r[0] for r in rows.select(int_param(F.col("t"))).collect()]
+    assert big > 10 ** 18 and small < -10 ** 18 and seven == 7
+    assert rows.agg(exact_mean("s")).first()[0] == pytest.approx((1e30 + 200) / 3)

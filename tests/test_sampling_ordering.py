@@ -6,7 +6,7 @@ from churnlens.operators import sampling
 from churnlens.operators.ordering import with_batch_id, with_position
 from churnlens.plans import scoring, training
 
-from conftest import tables
+from shared_helpers import tables
 
 
 def test_positions_match_a_global_sort(spark):

@@ -18,7 +18,7 @@ from churnlens.streaming.feed import LiveCounts, PredictionFeed
 from churnlens.streaming.ingest import MessageIngest
 from churnlens.streaming.scoring import ScoringStream
 
-from conftest import rows_of, tables
+from shared_helpers import rows_of, tables
 
 AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -149,15 +149,27 @@ def test_batch_metrics_laws(spark, scale):
         assert 0 <= r.n_stored <= r.n_decoded
 
 
-def test_opt_in_limits_bound_a_batch(spark, scratch_dir):
+def test_a_batch_adds_few_files_and_a_replay_keeps_its_count(spark, scratch_dir):
     root = tables("odd")
-    history = label_history(spark, root)
-    stream = ScoringStream(spark, os.path.join(scratch_dir, "state"), features.fit_medians(history),
-                           use_model=False, at=AT, shed_load=(1000, 300), store_cap=100)
+    stream = ScoringStream(spark, os.path.join(scratch_dir, "state"), None, use_model=False, at=AT)
     batch = record_messages(spark, root)
     stream.process(batch, 0)
-    assert stream.store.read().count() <= 100
-    assert stream.metrics().first().n_read < 1000
+    assert len(stream.store.read().inputFiles()) <= 8
+    stored = stream.metrics().first().n_stored
+    stream.process(batch, 0)
+    assert stored > 0 and stream.metrics().first().n_stored == stored
+
+
+def test_a_failed_read_is_not_an_empty_table(spark, scratch_dir):
+    from churnlens.workspace import read_if_written
+
+    assert read_if_written(spark, os.path.join(scratch_dir, "never_written")) is None
+    broken = os.path.join(scratch_dir, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as file:
+        file.write("not parquet")
+    with pytest.raises(Exception):
+        read_if_written(spark, broken).count()
 
 
 def test_retraining_boundaries():
