@@ -86,6 +86,30 @@ def fit_model(train: DataFrame, label_col: str = "churn", params: dict | None =
     return model, pre
 
 
+def cross_validate(rows: DataFrame, fold: str, settings: list[dict], label_col: str = "churn") -> list[float | None]:
+    """The mean AUC of each setting when every fold is tested with a forest trained on the others.
+
+    Preprocessing is fitted once per fold, on its training rows, and serves all settings.
+    """
+    aucs: list[list[float]] = [[] for _ in settings]
+    rows = drop_derived(rows).withColumn("label", F.col(label_col).cast("double"))
+    for tested in sorted(r[0] for r in rows.select(fold).distinct().collect()):
+        train = rows.filter(F.col(fold) != tested)
+        if train.isEmpty():
+            continue
+        pre = fit_preprocessor(train)
+        ready = spread(pre.transform(rows).select(fold, label_col, "label", "features")).persist()
+        try:
+            for found, params in zip(aucs, settings, strict=True):
+                forest = RandomForestClassifier(featuresCol="features", labelCol="label", **params)
+                fitted = forest.fit(ready.filter(F.col(fold) != tested))
+                scored = fitted.transform(ready.filter(F.col(fold) == tested))
+                found.append(auc_of(scored.withColumn("churn_probability", churn_probability()), "churn_probability", label_col))
+        finally:
+            ready.unpersist()
+    return [sum(known) / len(known) if (known := [a for a in found if a is not None]) else None for found in aucs]
+
+
 def score(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Apply the fitted chain; adds ``probability`` (of churn) and ``prediction`` (0/1)."""
     scored = model.transform(drop_derived(df))

@@ -59,17 +59,39 @@ def valid_landed_records(spark: SparkSession, root: str) -> DataFrame:
     return landed.split_landed(customer_records(spark, root))[0]
 
 
-def record_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Each valid landed record as one JSON message for the record topic."""
+def record_publish(spark: SparkSession, root: str, servers: str | None = None, topic: str = "customer-records") -> DataFrame:
+    """Each valid landed record as one JSON message, stored and sent to the record topic.
+
+    Messages are stored first, those of one landed file together, and sent from
+    there without a key.  Without ``servers`` they stay in the table.
+    """
     valid = valid_landed_records(spark, root)
     value = F.regexp_replace(messages.encode_record(valid), r'"total_spend":"(NaN|Infinity|-Infinity)"',
                              r'"total_spend":$1')
-    return valid.select("source_file", "file_row", "customer_id", value.alias("value"))
+    outbox = os.path.join(new_run_dir(spark, "record_publish"), "messages")
+    valid.select("source_file", "file_row", "customer_id", value.alias("value")).repartition("source_file").write.parquet(outbox)
+    stored = spark.read.parquet(outbox)
+    if servers:
+        messages.publish(stored, servers, topic)
+    return stored
+
+
+def decode_and_store(topic: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Decode messages in one pass and store both sides: typed records, and rejects with reason and raw value."""
+    status = messages.decode_with_status(spread(topic), keep=["msg_offset", "msg_timestamp", "value"])
+    rejected = F.col("reason").isNotNull()
+    both = status.withColumn("raw", F.when(rejected, F.col("value").cast("string"))).drop("value").withColumn(
+        "kind", F.when(rejected, "reject").otherwise("record"))
+    path = os.path.join(out_dir, "decoded")
+    landed.write_table(both, path, partition_by=["kind"])
+    stored = topic.sparkSession.read.schema(both.schema).parquet(path)
+    records = stored.filter("kind = 'record'").select("msg_offset", "msg_timestamp", *RECORD_COLUMNS)
+    return records, stored.filter("kind = 'reject'").select("msg_offset", "reason", "raw")
 
 
 def message_decode(spark: SparkSession, root: str) -> DataFrame:
-    """Typed records of the messages that decode."""
-    return messages.decode_messages(spread(record_messages(spark, root)))
+    """Typed records of the messages that decode; the others are stored beside them."""
+    return decode_and_store(record_messages(spark, root), new_run_dir(spark, "message_decode"))[0]
 
 
 def decode_rejects(spark: SparkSession, root: str) -> DataFrame:

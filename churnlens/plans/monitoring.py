@@ -1,5 +1,6 @@
-"""Monitoring jobs: what ingest rejects, which predictions are out of date, and
-how far newly landed records have drifted from the training history.
+"""Monitoring jobs: what ingest rejects, which predictions are out of date or
+turned out wrong, what churning customers write, and how far newly landed
+records have drifted from the training history.
 
 Each job takes ``(spark, root)`` and reads the tables under ``root``.
 """
@@ -62,6 +63,46 @@ def stale_predictions(spark: SparkSession, root: str) -> DataFrame:
             "days_behind"))
 
 
+def prediction_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How stored decisions compare with the first label that landed after them, per month of scoring.
+
+    Labels are first reduced to one per customer and landing time, on each task
+    already, so a customer with many lines does not weigh on the join.
+    """
+    lines = landed.landed_lines(customer_records(spark, root)).filter(landed.has_key() & F.col("churn").isin(0, 1))
+    labels = lines.groupBy(landed.trimmed_id().alias("customer_id"), F.col("file_modified_at").alias("landed_at")).agg(
+        F.min_by("churn", F.struct("source_file", "file_row")).alias("churn"))
+    preds = stored_predictions(spark, root).select(
+        "customer_id", "prediction_time", (F.col("churn_prediction") == 1).alias("predicted"))
+    outcomes = preds.join(labels, "customer_id").filter(F.col("landed_at") > F.col("prediction_time")).groupBy(
+        "customer_id").agg((F.min_by("churn", "landed_at") == 1).alias("churned"))
+    month = F.substring(utc_date("prediction_time").cast("string"), 1, 7)
+    predicted, churned = F.col("predicted"), F.col("churned")
+    counts = preds.join(outcomes, "customer_id", "left").groupBy(month.alias("month")).agg(
+        F.count("*").alias("n_predictions"), F.count("churned").alias("n_known"),
+        F.count_if(predicted & churned).alias("true_churn"), F.count_if(predicted & ~churned).alias("false_churn"),
+        F.count_if(~predicted & churned).alias("missed_churn"), F.count_if(~predicted & ~churned).alias("true_stay"))
+    return counts.select("*", F.try_divide("true_churn", F.col("true_churn") + F.col("false_churn")).alias("precision"),
+                         F.try_divide("true_churn", F.col("true_churn") + F.col("missed_churn")).alias("recall"))
+
+
+def feedback_churn_terms(spark: SparkSession, root: str) -> DataFrame:
+    """How much likelier than average customers are to leave when their feedback has a word.
+
+    A word is a run of letters, marks and digits with at least one letter, in
+    lower case, and counts once per record.
+    """
+    records = landed.split_landed(customer_records(spark, root))[0].filter(
+        F.col("churn").isin(0, 1) & F.col("customer_feedback").isNotNull()).select("customer_feedback", "churn")
+    share = records.agg(F.avg("churn")).first()[0]
+    runs = F.regexp_extract_all("customer_feedback", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    words = F.array_distinct(F.transform(F.filter(runs, lambda run: run.rlike(r"\p{L}")), F.lower))
+    terms = records.select("churn", F.explode(words).alias("term")).groupBy("term").agg(
+        F.count("*").alias("n_records"), F.sum("churn").cast("bigint").alias("n_churn"))
+    rate = F.col("n_churn") / F.col("n_records")
+    return terms.select("*", rate.alias("churn_rate"), F.try_divide(rate, F.lit(share).cast("double")).alias("lift"))
+
+
 # Population stability thresholds used by the drift report.
 PSI_MODERATE = 0.1
 PSI_MAJOR = 0.25

@@ -18,15 +18,17 @@ from ..functions import rules as R
 from ..functions.formatting import truncate_to_second, utc_date
 from ..functions.params import as_of_col
 from ..operators import features, model as M, sampling
-from ..operators.cohorts import Cohort, labelled
+from ..operators.cohorts import Cohort
 from ..operators.ordering import with_batch_id
 from ..operators.partitioning import spread
 from ..operators.quality import first_by_offset
 from ..schema import PREDICTION_COLUMNS, RECORD_COLUMNS
 from ..sources import landed, messages
+from ..sources.models import ModelStore
 from ..sources.predictions import PredictionStore, csv_export as write_csv, csv_read_back
 from ..sources.tables import customer_records, label_history, record_messages, stored_predictions
 from ..workspace import new_run_dir
+from .training import warm_start
 
 BATCH_SIZE = 5000
 DEFAULT_AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -59,14 +61,20 @@ def prediction_record(spark: SparkSession, root: str, at=None) -> DataFrame:
     return decided.select(*PREDICTION_COLUMNS, "source_file", "file_row")
 
 
-def score_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every valid landed record scored by the forest trained on the history."""
-    trained = M.train_forest(labelled(label_history(spark, root)))
+def score_records(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Every valid landed record scored by the newest version in the model store ``models``.
+
+    A store without a model, or none named, first gets one trained on the history.
+    """
+    models = models or os.path.join(new_run_dir(spark, "score_records"), "models")
+    if ModelStore(spark, models).latest_version() is None:
+        warm_start(spark, root, models)
+    model = ModelStore(spark, models).current()
     valid = landed.split_landed(customer_records(spark, root))[0]
-    if trained.model is None:
+    if model is None:
         return valid.select("source_file", "file_row", "customer_id", F.lit(0.0).alias("probability"),
                             F.lit(0).alias("prediction"))
-    scored = M.score(valid, trained.model)
+    scored = M.score(valid, model)
     return scored.select(
         "source_file", "file_row", "customer_id", F.col("churn_probability").alias("probability"),
         (F.col("churn_probability") > 0.5).cast("int").alias("prediction"))
@@ -97,13 +105,13 @@ def history_rows(decoded: DataFrame) -> DataFrame:
 
 def append_history(rows: DataFrame, path: str) -> None:
     """Write history rows partitioned by batch_id; a replayed batch replaces only itself."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
 
 def overwrite_history(rows: DataFrame, path: str) -> None:
-    """Replace the whole history with ``rows`` (start-up from bootstrap records)."""
-    rows.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    """Replace the whole history with ``rows``, which must not be read from it."""
+    rows.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -138,7 +146,7 @@ def shed_load(spark: SparkSession, root: str, threshold: int = 10_000, target: i
 
 
 def batch_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch: messages read, rejected, decoded, labelled, unlabelled and newly stored.
+    """The metrics table: per batch, messages read, rejected, decoded, labelled, unlabelled and newly stored.
 
     A decoded id is newly stored by the batch holding its smallest offset,
     unless the prediction table already has it.
@@ -156,9 +164,12 @@ def batch_metrics(spark: SparkSession, root: str) -> DataFrame:
     stored_ids = stored_predictions(spark, root).select("customer_id")
     new = first.join(stored_ids, "customer_id", "left_anti").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_stored"))
-    return counts.join(new, "batch_id", "left").select(
+    metrics = counts.join(new, "batch_id", "left").select(
         "batch_id", "n_read", "n_rejected", "n_decoded", "n_labelled", "n_unlabelled",
         F.coalesce("n_stored", F.lit(0)).cast("bigint").alias("n_stored"))
+    path = os.path.join(new_run_dir(spark, "batch_metrics"), "metrics")
+    metrics.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def retraining_set(spark: SparkSession, root: str, hist_cap: int = 20_000, new_cap: int = 3_000,

@@ -82,25 +82,25 @@ def fit_preprocessor(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(pre.slots(), "slot int, feature string, value string, fill double")
 
 
-def _train(spark: SparkSession, root: str, store_job: str | None = None) -> M.TrainedModel:
+def warm_start(spark: SparkSession, root: str, models: str) -> M.TrainedModel:
+    """Train on the saved history and publish the model to the store ``models`` for scoring."""
     trained = M.train_forest(labelled(label_history(spark, root)))
-    if store_job and trained.model is not None:
-        store = ModelStore(spark, os.path.join(new_run_dir(spark, store_job), "models"))
-        store.publish(trained.model, -1, trained.n_train, trained.auc)
+    if trained.model is not None:
+        ModelStore(spark, models).publish(trained.model, -1, trained.n_train, trained.auc)
     return trained
 
 
 def train_forest(spark: SparkSession, root: str) -> DataFrame:
     """Train the forest on capped, split labelled history; report holdout quality."""
-    t = _train(spark, root)
+    t = M.train_forest(labelled(label_history(spark, root)))
     rows = [] if t.model is None else [(t.n_train, t.n_test, t.auc, M.FOREST_PARAMS["numTrees"],
                                         M.FOREST_PARAMS["maxDepth"])]
     return spark.createDataFrame(rows, "n_train bigint, n_test bigint, auc double, num_trees int, max_depth int")
 
 
-def warm_start_training(spark: SparkSession, root: str) -> DataFrame:
-    """Start-up training from the saved history; the model is published as version 0."""
-    t = _train(spark, root, "warm_start_training")
+def warm_start_training(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Start-up training from the saved history; ``score_records`` with the same ``models`` serves the result."""
+    t = warm_start(spark, root, models or os.path.join(new_run_dir(spark, "warm_start_training"), "models"))
     rows = [] if t.model is None else [(t.n_labelled, t.n_train, t.n_test, t.auc)]
     return spark.createDataFrame(rows, "n_labelled bigint, n_train bigint, n_test bigint, auc double")
 
