@@ -15,9 +15,11 @@ into one task, so positions are built the distributed way:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..workspace import checkpoint_root
+
 
 def with_running_total(df: DataFrame, key: str, value: str | None = None, out: str = "_before",
                        partitions: int | None = None) -> DataFrame:
@@ -28,8 +30,6 @@ def with_running_total(df: DataFrame, key: str, value: str | None = None, out: s
     totals turned into starting offsets.
     """
     spark = df.sparkSession
-    from ..workspace import checkpoint_root
-
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.lit(1).cast("bigint") if value is None else F.col(value)
@@ -52,6 +52,24 @@ def with_running_total(df: DataFrame, key: str, value: str | None = None, out: s
     return df.join(placed, key)
 
 
+def with_group_position(df: DataFrame, group: list[str], order: list[Column], out: str = "pos") -> DataFrame:
+    """Add each row's 1-based position within its group, however large the group is.
+
+    ``order`` must leave no ties within a group.  A large group spreads over many
+    ranges, and a row's position is its place in its range after the ranges before.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid = df.repartitionByRange(ranges, *group, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = laid.groupBy(*group, "_part").agg(F.count("*").alias("_n")).select(
+        *group, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    local = F.row_number().over(Window.partitionBy(*group, "_part").orderBy(*order))
+    return laid.withColumn("_local", local).join(starts, [*group, "_part"]).withColumn(
+        out, F.col("_start") + F.col("_local")).drop("_part", "_start", "_local")
+
+
 def with_position(df: DataFrame, key: str, pos_col: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ascending ``key`` order (keys unique)."""
     return with_running_total(df, key, None, pos_col, partitions).withColumn(pos_col, F.col(pos_col).cast("bigint"))

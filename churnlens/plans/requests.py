@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from ..functions.params import age_band, band_param, int_param, text_param
 from ..functions.risk import exact_sum, round2
 from ..operators.cohorts import timeframe_cutoff
+from ..operators.ordering import with_group_position
 from ..operators.partitioning import spread
 from ..operators.reports import MAX_PAGE_LENGTH
 from ..schema import PAGE_COLUMNS
@@ -39,6 +40,8 @@ from ..sources.tables import stored_predictions, view_requests
 
 ANY = "*"
 PAGE_BUCKET = MAX_PAGE_LENGTH
+#: Spark's own threshold for limiting window groups before the shuffle.
+GROUP_LIMIT = 1_000
 NUMERIC_SORTS = ["tenure", "total_spend", "age", "usage_frequency", "support_calls", "payment_delay",
                  "last_interaction", "churn_prediction"]
 
@@ -239,10 +242,11 @@ def _page_order(rows: DataFrame) -> list[Column]:
 def page_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
     """The customer ids on each requested page, with their positions in the full order.
 
-    Rows are ranked within each requested (filters, sort) signature and only
-    ranks up to the deepest requested page end are kept, so Spark limits each
-    signature per task before the shuffle (a window group limit) and no
-    signature's rows are ranked in one task beyond that depth.
+    Rows are ranked within each requested (filters, sort) signature up to the
+    deepest page end that its requests ask for.  Down to ``GROUP_LIMIT`` rows Spark
+    cuts each signature on every task before the shuffle (a window group limit);
+    signatures with deeper pages are positioned over ranges of rows instead, so
+    no task ranks a whole one.
     """
     params = _page_params(requests).filter((F.col("start") >= 0) & (F.col("length") >= 0)).withColumn(
         "n", F.least(F.col("length"), F.lit(MAX_PAGE_LENGTH))).filter(F.col("n") > 0)
@@ -250,11 +254,16 @@ def page_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
     sig_cols = FILTER_KEYS + ["order_index", "descending"]
     if deepest is None:
         return params.select("request_id", F.lit(0).cast("bigint").alias("pos"), "customer_id").limit(0)
-    orders = params.select(*sig_cols).distinct()
-    rows = _matched(preds, params).join(orders, FILTER_KEYS)
+    depths = params.groupBy(*sig_cols).agg(F.max(F.col("start") + F.col("n")).alias("_depth"))
+    shallow = depths.filter(F.col("_depth") <= GROUP_LIMIT).drop("_depth")
+    rows = _matched(preds, params.join(shallow, sig_cols, "left_semi")).join(shallow, FILTER_KEYS)
     w = Window.partitionBy(*sig_cols).orderBy(*_page_order(rows))
     ranked = rows.select(*sig_cols, "customer_id", F.row_number().over(w).alias("pos")).filter(
-        F.col("pos") <= F.lit(int(deepest)))
+        F.col("pos") <= F.lit(min(int(deepest), GROUP_LIMIT)))
+    if deepest > GROUP_LIMIT:
+        deep = depths.filter(F.col("_depth") > GROUP_LIMIT).drop("_depth")
+        rows = _matched(preds.select(*PAGE_COLUMNS), params.join(deep, sig_cols, "left_semi")).join(deep, FILTER_KEYS)
+        ranked = ranked.unionByName(with_group_position(rows, sig_cols, _page_order(rows)).select(*ranked.columns))
     placed = ranked.withColumn("_bucket", F.floor((F.col("pos") - 1) / F.lit(PAGE_BUCKET)))
     wants = params.withColumn("_bucket", F.explode(F.array_distinct(F.array(
         F.floor(F.col("start") / F.lit(PAGE_BUCKET)),

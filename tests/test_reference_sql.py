@@ -2,8 +2,8 @@
 
 import pytest
 
-from churnlens.plans import (dashboard, dashboard_sql, ingest, ingest_sql, requests, requests_sql, scoring, training,
-                             training_sql)
+from churnlens.plans import (dashboard, dashboard_sql, ingest, ingest_sql, monitoring, monitoring_sql, requests, requests_sql, scoring,
+                             training, training_sql, upkeep, upkeep_sql)
 
 from shared_helpers import duck, duck_rows, rows_of, tables
 
@@ -53,6 +53,9 @@ CASES = [
     (requests.request_log_reports, requests_sql.REQUEST_LOG_REPORTS_SQL),
     (requests.request_log_page_counts, requests_sql.REQUEST_LOG_PAGE_COUNTS_SQL),
     (requests.request_log_pages, requests_sql.REQUEST_LOG_PAGES_SQL),
+    (monitoring.prediction_outcomes, monitoring_sql.PREDICTION_OUTCOMES_SQL),
+    (monitoring.feedback_churn_terms, monitoring_sql.FEEDBACK_CHURN_TERMS_SQL),
+    (upkeep.history_cleanup, upkeep_sql.HISTORY_CLEANUP_SQL),
 ]
 
 
