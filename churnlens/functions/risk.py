@@ -8,18 +8,37 @@ from pyspark.sql import functions as F
 from .params import as_col, col_of
 
 
+#: ``floor`` returns 64-bit integers, and a double beyond this is a whole number.
+LARGEST_ROUNDED = 9e16
+
+
 def round2(x) -> Column:
-    """Round to 2 places with halves up: floor(x * 100 + 0.5) / 100."""
-    return F.floor(col_of(x) * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0)
+    """Round to 2 places with halves up: floor(x * 100 + 0.5) / 100.
+
+    Larger numbers than ``floor`` can return have no such places and stay, as does NaN.
+    """
+    value = col_of(x)
+    return F.when(F.abs(value) < LARGEST_ROUNDED, F.floor(value * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0)).otherwise(
+        value.cast("double"))
 
 
 # Money is summed as exact decimals so the mean, and its rounding, do not
 # depend on the order in which partial sums are combined.
 MONEY = "decimal(38,12)"
+#: A sum of 10^12 amounts below this one fits MONEY.
+LARGEST_EXACT = 1e14
 
 
 def exact_sum(col) -> Column:
-    return F.sum(col_of(col).try_cast(MONEY))
+    """The exact sum of all amounts below ``LARGEST_EXACT``."""
+    c = col_of(col)
+    return F.coalesce(F.sum(F.when(F.abs(c) < LARGEST_EXACT, c.cast(MONEY))), F.lit(0).cast(MONEY)).cast(MONEY)
+
+
+def rest_sum(col) -> Column:
+    """The sum of the amounts that ``exact_sum`` leaves out, NaN among them, in double precision."""
+    c = col_of(col)
+    return F.coalesce(F.sum(F.when(F.abs(c) >= LARGEST_EXACT, c)), F.lit(0.0))
 
 
 def exact_mean(col) -> Column:

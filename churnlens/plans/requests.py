@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.params import age_band, band_param, int_param, text_param
-from ..functions.risk import exact_sum, round2
+from ..functions.risk import exact_sum, rest_sum, round2
 from ..operators.cohorts import timeframe_cutoff
 from ..operators.ordering import with_group_position
 from ..operators.partitioning import spread
@@ -118,6 +118,8 @@ FILTER_KEYS = ["sub_key", "band_key", "pred_key", "search_key"]
 
 
 REPORT_KEYS = ["sub_key", "band_key", "pred_key"]
+#: What a report adds up: rows, churners, known spends, their exact sum and that of very large ones.
+TOTALS = ["n", "n_churn", "n_spend", "spend", "rest"]
 
 
 def _utc_day(ts: Column) -> Column:
@@ -137,48 +139,42 @@ def report_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
         "cutoff", timeframe_cutoff(F.coalesce(F.col("timeframe"), F.lit("30")), F.col("requested_at"))).withColumn(
         "day", _utc_day(F.col("cutoff")))
     wanted = keyed.select(*REPORT_KEYS).distinct().withColumn("search_key", F.lit(ANY))
-    cells = expand_rows(preds, [], False, wanted).groupBy(
-        *REPORT_KEYS, F.col("prediction_time").alias("t")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("churn_prediction") == 1).alias("k"),
-        exact_sum("total_spend").alias("s")).withColumn("day", _utc_day(F.col("t")))
+    cells = expand_rows(preds.where("prediction_time IS NOT NULL"), [], False, wanted).groupBy(*REPORT_KEYS, F.col("prediction_time").alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("churn_prediction") == 1).alias("n_churn"),
+        F.count("total_spend").alias("n_spend"), exact_sum("total_spend").alias("spend"),
+        rest_sum("total_spend").alias("rest")).withColumn("day", _utc_day(F.col("t")))
+    nothing = [F.lit(0).cast(cells.schema[c].dataType).alias(c) for c in TOTALS]
+
+    def running(window) -> list[Column]:
+        return [F.sum(c).over(window).cast(cells.schema[c].dataType).alias(c) for c in TOTALS]
 
     # Within the cutoff's day: cells at or after the cutoff.
-    same_day = cells.select(*REPORT_KEYS, "day", "t", "n", "k", "s", F.lit(0).alias("kind"),
+    same_day = cells.select(*REPORT_KEYS, "day", "t", *TOTALS, F.lit(0).alias("kind"),
                             F.lit(None).cast("bigint").alias("request_id")).unionByName(
-        keyed.select(*REPORT_KEYS, "day", F.col("cutoff").alias("t"), F.lit(0).cast("bigint").alias("n"),
-                     F.lit(0).cast("bigint").alias("k"), F.lit(None).cast("decimal(38,12)").alias("s"),
-                     F.lit(1).alias("kind"), "request_id"))
+        keyed.select(*REPORT_KEYS, "day", F.col("cutoff").alias("t"), *nothing, F.lit(1).alias("kind"), "request_id"))
     w_day = Window.partitionBy(*REPORT_KEYS, "day").orderBy(F.col("t").desc(), F.col("kind").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    part = same_day.select("request_id", "kind", *REPORT_KEYS, "day",
-                           F.sum("n").over(w_day).alias("n1"), F.sum("k").over(w_day).alias("k1"),
-                           F.sum("s").over(w_day).alias("s1")).filter(F.col("kind") == 1).drop("kind")
+    part = same_day.select("request_id", "kind", *REPORT_KEYS, "day", *running(w_day)).filter("kind = 1").drop("kind")
 
     # Whole days after the cutoff's day, per distinct (keys, day) asked for.
-    per_day = cells.groupBy(*REPORT_KEYS, "day").agg(F.sum("n").alias("n"), F.sum("k").alias("k"),
-                                                     F.sum("s").alias("s"))
-    asked = keyed.select(*REPORT_KEYS, "day").distinct()
-    days = per_day.select(*REPORT_KEYS, "day", "n", "k", "s", F.lit(1).alias("kind")).unionByName(
-        asked.select(*REPORT_KEYS, "day", F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("k"),
-                     F.lit(None).cast("decimal(38,12)").alias("s"), F.lit(0).alias("kind")))
+    per_day = cells.groupBy(*REPORT_KEYS, "day").agg(*[F.sum(c).cast(cells.schema[c].dataType).alias(c) for c in TOTALS])
+    days = per_day.select(*REPORT_KEYS, "day", *TOTALS, F.lit(1).alias("kind")).unionByName(
+        keyed.select(*REPORT_KEYS, "day").distinct().select(*REPORT_KEYS, "day", *nothing, F.lit(0).alias("kind")))
     w_after = Window.partitionBy(*REPORT_KEYS).orderBy(F.col("day").desc(), F.col("kind").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    later = days.select(*REPORT_KEYS, "day", "kind", F.sum("n").over(w_after).alias("n2"),
-                        F.sum("k").over(w_after).alias("k2"), F.sum("s").over(w_after).alias("s2")).filter(
-        F.col("kind") == 0).drop("kind")
-
-    both = part.join(later, REPORT_KEYS + ["day"], "left")
-    total = F.coalesce("n1", F.lit(0)) + F.coalesce("n2", F.lit(0))
-    churn = F.coalesce("k1", F.lit(0)) + F.coalesce("k2", F.lit(0))
-    spend = (F.coalesce(F.col("s1"), F.lit(0).cast("decimal(38,12)")) +
-             F.coalesce(F.col("s2"), F.lit(0).cast("decimal(38,12)"))).cast("double")
-    totals = both.select("request_id", total.alias("total"), churn.alias("n_churn"), spend.alias("spend"))
-    return totals.select(
+    later = days.select(*REPORT_KEYS, "day", "kind", *running(w_after)).filter("kind = 0").drop("kind")
+    later = later.withColumnsRenamed({c: f"later_{c}" for c in TOTALS})
+
+    # A request without a time has no day, and an empty cohort.
+    both = part.join(later, REPORT_KEYS + ["day"], "left").select(
+        "request_id", *[(F.col(c) + F.coalesce(f"later_{c}", F.lit(0).cast(cells.schema[c].dataType))).alias(c) for c in TOTALS])
+    spend = F.col("spend").cast("double") + F.col("rest")
+    return both.select(
         "request_id",
-        F.col("total").cast("bigint").alias("total_customers"),
-        F.col("n_churn").cast("bigint").alias("n_churn"),
-        F.coalesce(round2(F.try_divide(F.col("n_churn") * 100.0, F.col("total"))), F.lit(0.0)).alias("churn_rate"),
-        F.coalesce(round2(F.try_divide(F.col("spend"), F.col("total").cast("double"))), F.lit(0.0)).alias("avg_spend"),
+        F.col("n").alias("total_customers"),
+        "n_churn",
+        F.coalesce(round2(F.try_divide(F.col("n_churn") * 100.0, F.col("n"))), F.lit(0.0)).alias("churn_rate"),
+        F.coalesce(round2(F.try_divide(spend, F.col("n_spend").cast("double"))), F.lit(0.0)).alias("avg_spend"),
     )
 
 

@@ -86,7 +86,7 @@ def warm_start(spark: SparkSession, root: str, models: str) -> M.TrainedModel:
     """Train on the saved history and publish the model to the store ``models`` for scoring."""
     trained = M.train_forest(labelled(label_history(spark, root)))
     if trained.model is not None:
-        ModelStore(spark, models).publish(trained.model, -1, trained.n_train, trained.auc)
+        ModelStore(spark, models).publish(trained.model, -1, trained.n_train, trained.auc, trained.n_test)
     return trained
 
 

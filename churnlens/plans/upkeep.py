@@ -91,11 +91,11 @@ def retrain_and_promote(spark: SparkSession, root: str) -> DataFrame:
 
     current, n_current, auc_current = trained(history)
     if current:
-        store.publish(current, -1, n_current, auc_current)
+        store.publish(current, -1, n_current, auc_current, n_test)
     candidate, n_candidate, auc_candidate = trained(history.unionByName(labels.filter("NOT held_out").drop("held_out")))
     better = auc_candidate is not None and (auc_current is None or auc_candidate > auc_current)
     if better:
-        store.publish(candidate, 0, n_candidate, auc_candidate)
+        store.publish(candidate, 0, n_candidate, auc_candidate, n_test)
     return spark.createDataFrame(
         [("current", n_current, n_test, auc_current, not better), ("candidate", n_candidate, n_test, auc_candidate, better)],
         "model string, n_train bigint, n_test bigint, auc double, serving boolean")

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.functions.formatting import dollar_text, percent_text, tenure_bucket_label
-from churnlens.functions.risk import risk_band
+from churnlens.functions.risk import risk_band, round2
 from churnlens.operators import reports
-from churnlens.schema import PREDICTION_SCHEMA
+from churnlens.plans import requests
+from churnlens.schema import PREDICTION_SCHEMA, REQUEST_SCHEMA
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -99,3 +100,22 @@ def test_top_k_plans_are_per_task(spark):
     df = preds(spark, [(str(i), 5, float(i), i % 2, i) for i in range(50)])
     plan = reports.scatter_points(df, 10)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_rounding_keeps_very_large_numbers(spark):
+    nums = [1.005, -2.675, 8e16, 1e30, -1e30, float("inf"), None]
+    got = [r.r for r in spark.createDataFrame([(x,) for x in nums], "x double").select(round2("x").alias("r")).collect()]
+    assert got == [1.0, -2.67, 8e16, 1e30, -1e30, float("inf"), None]
+
+
+def test_request_reports_count_every_spend(spark):
+    df = preds(spark, [("a", 5, 100.0, 1, 60), ("b", 5, 1e30, 0, 120), ("c", 5, 2e15, 0, 200_000), ("d", 5, None, 0, 60)])
+
+    def request(number, days, at):
+        values = dict(request_id=number, endpoint="report", timeframe=days, requested_at=at)
+        return tuple(values.get(name) for name in REQUEST_SCHEMA.names)
+
+    log = spark.createDataFrame([request(1, "1", AS_OF), request(2, "30", AS_OF), request(3, "30", None),
+                                 request(4, "0", AS_OF - dt.timedelta(seconds=90))], REQUEST_SCHEMA)
+    got = {r.request_id: (r.total_customers, r.n_churn, r.avg_spend) for r in requests.report_answers(df, log).collect()}
+    assert got == {1: (3, 1, pytest.approx(5e29)), 2: (4, 1, pytest.approx(1e30 / 3)), 3: (0, 0, 0.0), 4: (2, 1, 100.0)}

@@ -16,7 +16,7 @@ from churnlens.sources.tables import label_history, record_messages, stored_pred
 from churnlens.streaming import sources as S
 from churnlens.streaming.feed import LiveCounts, PredictionFeed
 from churnlens.streaming.ingest import MessageIngest
-from churnlens.streaming.scoring import ScoringStream
+from churnlens.streaming.scoring import RetrainPolicy, ScoringStream
 
 from shared_helpers import rows_of, tables
 
@@ -173,8 +173,6 @@ def test_a_failed_read_is_not_an_empty_table(spark, scratch_dir):
 
 
 def test_retraining_boundaries():
-    from churnlens.streaming.scoring import RetrainPolicy
-
     policy = RetrainPolicy()
     assert not policy.due(5, 100)
     assert policy.due(5, 101)
@@ -196,3 +194,18 @@ def test_new_model_serves_from_the_next_batch(spark, scratch_dir):
     assert store.latest_version(before_batch=6) == 1
     reopened = ModelStore(spark, os.path.join(scratch_dir, "models"))
     assert reopened.latest_version(before_batch=5) == 0 and reopened.latest_version(before_batch=9) == 1
+
+
+def test_model_versions_tell_what_they_served(spark, scratch_dir):
+    root = tables("odd")
+    history = label_history(spark, root)
+    stream = ScoringStream(spark, os.path.join(scratch_dir, "state"), features.fit_medians(history), at=AT, seed_history=history,
+                           policy=RetrainPolicy(every=2, min_labelled=1))
+    stream.warm_start(history.filter("churn IS NOT NULL"))
+    messages = with_batch_id(record_messages(spark, root).limit(900), "msg_offset", 300, "part").persist()
+    for batch in range(3):
+        stream.process(messages.filter(F.col("part") == batch).drop("part"), batch)
+    got = stream.model_versions().orderBy("version").collect()
+    assert [(r.version, r.published_by, r.first_batch, r.last_batch, r.n_batches) for r in got] == [
+        (0, None, 0, 0, 1), (1, 0, 1, 2, 2), (2, 2, None, None, 0)]
+    assert all(r.n_test > 0 and 0 <= r.auc <= 1 for r in got)
