@@ -3,8 +3,8 @@
 Three forms are found by pattern: a value assigned to a name such as
 ``password``, an access key, and a long hexadecimal number.  Other secrets have
 no form but look random.  Two Markov models of characters, one of random
-strings and one of ordinary identifiers, say for a string how much likelier
-the one is than the other; long strings above a threshold per character are
+strings and one of ordinary words, names, paths, numbers and separator lines,
+say for a string how much likelier the one is than the other; long strings above a threshold per character are
 reported too.
 
 Everything is built from Spark's own functions.  Positions are characters
@@ -36,6 +36,51 @@ RANDOM_FROM = 0.6
 PRIOR_PAIRS = 10
 TRAINING_DOCUMENTS = 1_000
 TRAINING_STRINGS = 20_000
+#: Words of which names in code and paths are made.
+NAME_WORDS = """
+    a abstract accept access account action active adapter add address after agent alert alias align all allow
+    analysis and angle any api app append apply archive are argument array as assert assign async at attribute audio
+    auth author auto available await back background balance bar base batch before begin between bin binary bind bit
+    block body boolean border bottom bound branch bridge browser buffer bug build builder bundle button by byte
+    cache calculate calendar call callback can cancel capacity card case catalog category cell center chain change
+    channel char character chart chat check child class clean clear click client clock clone close cloud cluster
+    code collection color column com command comment commit common compare compile complete component compress
+    compute config connect connection console constant constraint container content context control convert cookie
+    copy core count country cover create credit current cursor custom customer data database date day debug decimal
+    decode default define delete delay delivery dependency deploy depth description design detail detect device
+    dialog dictionary diff digest directory disable disk dispatch display distance do docs document does domain
+    double down download draft driver drop dynamic edge edit editor element email empty enable encode end engine
+    ensure entity entry enum environment equals error escape event example exception exchange exclude execute exists
+    exit expand expected export expression extend external extract factory failed feature fetch field file filter
+    final find first fixture flag float flow focus folder font for form format forward frame framework from front
+    full function future generate generator get global graph grid group guard handle handler hash has header health
+    height helper hidden history home hook horizontal host hour html http icon id identifier if ignore image
+    implementation import in include index info init inner input insert install instance integer interface internal
+    interval into invalid invoice is issue item iterator java job join json kernel key keyboard kind label language
+    last latest layer layout lazy left legacy length level library license limit line link list listener load local
+    location lock log logger login long loop lower machine mail main make manager manifest map margin mark match
+    matrix max memory menu merge message metadata method metric middle migration min minute mobile mock mode model
+    modified module monitor month mouse move multi name native network new next no node normal not notification null
+    number object of off offset old on open operation operator option or order org origin other out output overflow
+    overlay override owner package padding page panel parallel parameter parent parse parser partition password path
+    pattern payment pending percent permission person phone pipeline pixel plan platform player plugin point policy
+    pool port position post prefix prepare press preview previous price primary print priority private process
+    processor product profile program progress project promise property protocol provider proxy public pull push
+    python quantity query queue quick quote random range rate raw read reader ready receive record recursive
+    redirect reduce reference refresh region register registry relation release reload remote remove render repeat
+    replace report repository request require reset resize resolve resource response rest restore result resume
+    retry return reverse right role root rotate route router row rule run runtime safe sample save scale scan
+    schedule schema scope score screen script scroll search second section security segment select selector self
+    send separator sequence serial server service session set settings setup shape share shell show side sign signal
+    signature simple single site size skip slot small snapshot socket sort source space spec split stack stage
+    standard start state static statistics status step stop storage store stream string strip structure style sub
+    submit success suffix summary support switch symbol sync syntax system tab table tag target task template temp
+    test text theme thread threshold throw time timeout timestamp title to toggle token tool top total trace track
+    transaction transfer transform translate tree trigger trim true type unit unknown unique update upload upper url
+    usage use user util utils valid validate value variable vector verify version vertical video view virtual
+    visible visit wait warning watch web week weight widget width window with word work worker wrapper write writer
+    xml year yes zone zoom
+""".split()
 MASK = "[secret]"
 
 
@@ -117,20 +162,62 @@ def train(samples: DataFrame) -> Randomness:
     return Randomness(",".join(f"{x - y:.4f}" for x, y in zip(log_probabilities(True), log_probabilities(False), strict=True)))
 
 
+def _made_names(spark: SparkSession) -> DataFrame:
+    """Column ``string``: names in all usual spellings, paths, numbers and separator lines, the same ones each time."""
+    key = F.col("id")
+
+    def draw(salt: Column | int, below: int) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(salt) if isinstance(salt, int) else salt), F.lit(below)).cast("int")
+
+    vocabulary = F.split(F.lit(" ".join(NAME_WORDS)), " ")
+    words = F.transform(F.sequence(F.lit(1), draw(-1, 4) + 2), lambda i: F.element_at(vocabulary, draw(i, len(NAME_WORDS)) + 1))
+    number = F.xxhash64(key, F.lit(-2)).cast("string").substr(F.lit(2), draw(-3, 18) + 1)
+    rows = spark.range(TRAINING_STRINGS).select("id", words.alias("words"), number.alias("number"))
+    joint = F.element_at(F.array(*map(F.lit, ("_", "-", "/", ""))), draw(-4, 4) + 1)
+    mark = F.element_at(F.array(*map(F.lit, "=-_/+")), draw(-5, 5) + 1)
+    pascal = F.array_join(F.transform("words", F.initcap), "")
+    forms = [
+        F.concat(F.element_at("words", 1), F.array_join(F.transform(F.slice("words", 2, 5), F.initcap), "")),
+        pascal,
+        F.array_join("words", "_"),
+        F.upper(F.array_join("words", "_")),
+        F.array_join("words", "-"),
+        F.array_join("words", "/"),
+        F.concat(F.lit("/"), F.array_join("words", "/"), F.lit("/"), pascal),
+        F.concat(F.array_join(F.transform("words", lambda w: F.concat(w, joint)), ""), "number"),
+        F.concat("number", mark, F.reverse("number")),
+        F.repeat(mark, 40),
+    ]
+    chosen = F.coalesce(*[F.when(key % len(forms) == i, form) for i, form in enumerate(forms)])
+    return rows.select(chosen.alias("string"))
+
+
+def _made_secrets(spark: SparkSession) -> DataFrame:
+    """Column ``string``: hashes written in the alphabets of keys; most in base 64, some in hexadecimal digits or letters only."""
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    encoded = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
+    hexadecimal = digest.substr(1, 43)
+    kind = F.col("id") % 8
+    return spark.range(TRAINING_STRINGS).select(
+        F.when(kind == 5, hexadecimal).when(kind == 6, F.upper(hexadecimal))
+        .when(kind == 7, F.regexp_replace(F.lower(encoded), "[^a-z]", "")).otherwise(encoded).alias("string"))
+
+
 def labelled_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Training strings: words of a sample of ``docs`` as ordinary ones, encoded hashes as random ones.
+    """Training strings: names, paths, numbers, separator lines and words of ``docs`` as ordinary ones, encoded hashes as random ones.
 
-    At most ``TRAINING_DOCUMENTS`` documents, chosen by a hash of their key,
-    and ``TRAINING_STRINGS`` random strings.  Words count in lower and upper case.
+    The words are the ``TRAINING_STRINGS`` most frequent ones of at most
+    ``TRAINING_DOCUMENTS`` documents, chosen by a hash of their key.  Each
+    counts once in lower and once in upper case, so that long documents do not
+    outweigh the other strings.
     """
     spark = docs.sparkSession
     chosen = docs.select(key).orderBy(F.xxhash64(key, F.lit(3)), key).limit(TRAINING_DOCUMENTS).distinct()
     words = docs.join(F.broadcast(chosen), key, "left_semi").select(
         F.explode(F.regexp_extract_all(F.col(text), F.lit("[A-Za-z][a-z]+(?:[_-][a-z]+)*"), F.lit(0))).alias("word"))
-    ordinary = words.select(F.explode(F.array("word", F.upper("word"))).alias("string"), F.lit(False).alias("random"))
-    digest = F.unhex(F.sha2(F.col("id").cast("string"), 256))
-    random = spark.range(TRAINING_STRINGS).select(F.regexp_replace(F.base64(digest), "=", "").alias("string"), F.lit(True).alias("random"))
-    return ordinary.union(random)
+    frequent = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(TRAINING_STRINGS)
+    ordinary = frequent.select(F.explode(F.array("word", F.upper("word"))).alias("string")).union(_made_names(spark))
+    return ordinary.withColumn("random", F.lit(False)).union(_made_secrets(spark).withColumn("random", F.lit(True)))
 
 
 def random_strings(text: Column, model: Randomness, known: Column) -> Column:

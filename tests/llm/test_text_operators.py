@@ -113,6 +113,19 @@ def test_secrets_match_plain_expressions(spark):
     assert masked[5].text == "[secret]" and list(masked[5].asDict()) == docs.columns
 
 
+@pytest.mark.parametrize("repeats", [0, 1, 2_000])
+def test_ordinary_long_strings_are_no_secrets(spark, repeats):
+    docs = docs_of(spark, ["the river runs past green stones " * repeats])
+    model = secrets.train(secrets.labelled_strings(docs))
+    ordinary = ["getElementsByClassNameOrId", "src/main/java/org/example", "org/apache/hadoop/hdfs/server/namenode", "=" * 20, "-" * 80,
+                "HttpServletRequestWrapperFactory", "MAX_RETRANSMISSION_TIMEOUT_SECONDS", "31415926535897932384", "2024-05-17/2024-06-18",
+                "unbelievably-long-headline-of-an-article", "test_reader_skips_17_broken_lines"]
+    # Credentials made up for the test.
+    keys = ["Zk3v9QpLx7RtW2mNc8YbH4sDqF", "q8w3zk1x0v7j5h2m9t4b", "9233A8ECF7C5B09FE5949719", "7f3a9c0be41d58f26a7c", "xqzvkjwpfhgtbmxrqcdz"]
+    found = secrets.find_secrets(docs_of(spark, ordinary + keys), model).orderBy("doc_id").collect()
+    assert [r.text for r in found if r.added] == keys
+
+
 def test_tokens_equal_the_library(spark):
     model = pieces.load_model()
     library, own = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.codec(model)
