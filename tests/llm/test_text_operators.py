@@ -80,6 +80,20 @@ def test_alignment_finds_licences_with_changes(spark):
     assert found[1].start_char == 20 and found[1].coverage > 0.95
 
 
+def test_similar_licences_are_told_apart():
+    known = [licenses.Template(name, text) for name, text in licenses.TEMPLATES.items()]
+    names = lambda text: [name for name, *_ in licenses.scan(text, known)]
+    header = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by
+        the Free Software Foundation, either version {1} of the License, or (at your option) any later version."""
+    rest = """ This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+        warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details."""
+    for short, name, version in [("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+                                 ("LGPL-2.1", "Lesser General Public License", "2.1"), ("AGPL-3.0", "Affero General Public License", "3")]:
+        assert names((header + rest).format(name, version)) == [f"{short}-or-later"]
+    for name in licenses.TEXTS:
+        assert names(f"before {licenses.TEXTS[name]} after") == [name]
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(5000)]
