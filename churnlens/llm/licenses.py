@@ -10,7 +10,9 @@ Only places that can reach the wanted coverage are aligned.  A text that covers
 template has most of its words.  The place misses few of them, so it has at least
 one of any larger set; those that are rarest in the text serve to find it.
 
-Of licences found at overlapping places only the best match is reported.
+Many licences share most of their words.  The words that tell one from the others,
+such as its name and version, must therefore be among those that found a partner,
+and of licences found at overlapping places only the best match is reported.
 """
 
 from __future__ import annotations
@@ -121,6 +123,9 @@ NOTICES = {f"{name}-notice#{i}{start}": (f"{start} {'' if wording.startswith('CC
     "GPL-3.0-notice": ("This work is licensed under the GNU General Public License, version 3.", "3"),
 }
 TEMPLATES = TEXTS | {name: text for name, (text, _) in NOTICES.items()}
+#: Words without which a place is not the licence, whatever its coverage.
+TELLING = {name: words for name, (_, words) in (_GNU_HEADERS | NOTICES).items()} | {
+    "BSD-3-Clause": "endorse promote", "MIT": "copies substantial", "MPL-2.0-header": "mozilla 2.0"}
 
 
 def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
@@ -177,9 +182,12 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 class Template:
     name: str
     text: str
+    #: Words that must be found, whatever the coverage.
+    telling: str = ""
     words: list[str] = field(init=False)
     counts: Counter[str] = field(init=False)
     places: dict[str, list[int]] = field(init=False)
+    needed: frozenset[str] = field(init=False)
     enough: int = field(init=False)
 
     def __post_init__(self):
@@ -187,12 +195,13 @@ class Template:
         places: dict[str, list[int]] = {}
         for i, w in enumerate(words):
             places.setdefault(w, []).append(i)
-        for name, value in {"words": words, "counts": Counter(words), "places": places, "enough": ceil(MIN_COVERAGE * len(words))}.items():
+        for name, value in {"words": words, "counts": Counter(words), "places": places, "enough": ceil(MIN_COVERAGE * len(words)),
+                            "needed": frozenset(_words(self.telling)) - COMMON}.items():
             object.__setattr__(self, name, value)
 
     def may_be_in(self, counts: Counter[str], size: int) -> bool:
         """Whether a text of ``size`` words with these counts has enough of the template's words."""
-        return 0 < self.enough <= size and \
+        return 0 < self.enough <= size and self.needed <= counts.keys() and \
             sum(min(n, counts[w]) for w, n in self.counts.items() if w in counts) >= self.enough
 
     def starts(self, counts: Counter[str], found: dict[str, list[int]]) -> list[tuple[int, int]]:
@@ -223,8 +232,9 @@ class Template:
             if len(pairs) >= self.enough:
                 middle = sorted(i - j for i, j in pairs)[len(pairs) // 2]
                 pairs = max(pairs, pairs_from(middle, middle), key=len)
-                yield pairs
-                done = pairs[-1][0] + 1
+                if self.needed <= {self.words[j] for _, j in pairs}:
+                    yield pairs
+                    done = pairs[-1][0] + 1
 
 
 def _words(text: str) -> list[str]:
@@ -257,13 +267,14 @@ def scan(text: str | None, templates: list[Template]) -> list[tuple[str, float,
     return [(name.split("#")[0], coverage, spans[first][0], spans[last][1]) for first, last, name, coverage in best]
 
 
-def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: dict[str, str] = TEMPLATES,
+                  telling: dict[str, str] = TELLING) -> DataFrame:
     """(key, license, coverage, start_char, end_char): a row for each licence found in each row of ``docs``.
 
-    ``templates`` are texts by name.
+    ``templates`` are texts by name; ``telling`` has words that must be found, by the same names.
     Null and empty texts have none.  Repeated rows give repeated results.
     """
-    known = [Template(name, words) for name, words in templates.items()]
+    known = [Template(name, words, telling.get(name, "")) for name, words in templates.items()]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

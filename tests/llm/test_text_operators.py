@@ -81,7 +81,7 @@ def test_alignment_finds_licences_with_changes(spark):
 
 
 def test_similar_licences_are_told_apart():
-    known = [licenses.Template(name, text) for name, text in licenses.TEMPLATES.items()]
+    known = [licenses.Template(name, text, licenses.TELLING.get(name, "")) for name, text in licenses.TEMPLATES.items()]
     names = lambda text: [name for name, *_ in licenses.scan(text, known)]
     header = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by
         the Free Software Foundation, either version {1} of the License, or (at your option) any later version."""
@@ -92,6 +92,13 @@ def test_similar_licences_are_told_apart():
         assert names((header + rest).format(name, version)) == [f"{short}-or-later"]
     for name in licenses.TEXTS:
         assert names(f"before {licenses.TEXTS[name]} after") == [name]
+    notices = {"Released under the BSD License.": "BSD", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+               "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "Released under the MIT License.": "MIT",
+               "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0"}
+    for text, name in notices.items():
+        assert [n.split("-notice")[0] for n in names(text)] == [name], text
+        assert len(names(f"{text}\n" * 50)) == 50
+    assert names("Released under the Example License.") == []
 
 
 def test_fingerprints_tell_edited_from_other_texts(spark):
