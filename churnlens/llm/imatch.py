@@ -10,6 +10,10 @@ How finely the lexicon is split depends on how many of its terms a document
 has, so that a subset holds about one of them.  A fingerprint has the hashes
 for two neighbouring degrees of fineness, so documents of somewhat different
 length still share one.
+
+The number of subsets hashed is fixed, so for a document with many terms they hold
+a random sample of them.  One more hash covers all its terms: only documents with
+the same terms have equal fingerprints and a likeness of 1.
 """
 
 from __future__ import annotations
@@ -87,11 +91,12 @@ def fingerprint(text: str | None, known: np.ndarray) -> str:
         inside = found[known[at] == found]
         found = inside if len(inside) else found
     fineness = max(0, int(np.ceil(np.log2(len(found) / SUBSETS))))
-    return f"{fineness:02x}" + "".join(_subset_hashes(found, fineness + k).tobytes().hex() for k in (0, 1))
+    subsets = "".join(_subset_hashes(found, fineness + k).tobytes().hex() for k in (0, 1))
+    return f"{fineness:02x}{subsets}{xxhash.xxh64_hexdigest(found.tobytes())}"
 
 
 def likeness(a: str, b: str) -> float:
-    """The share of subsets with equal hashes, among those in which either document has terms."""
+    """The share of equal hashes: of all terms, and of each subset in which either document has some."""
     if a == b:
         return 1.0
     if not a or not b:
@@ -101,7 +106,7 @@ def likeness(a: str, b: str) -> float:
     shared = levels[0].keys() & levels[1].keys()
     used = sum(int(((levels[0][k] > 0) | (levels[1][k] > 0)).sum()) for k in shared)
     equal = sum(int(((levels[0][k] > 0) & (levels[0][k] == levels[1][k])).sum()) for k in shared)
-    return equal / used if used else 0.0
+    return equal / (used + 1)  # the hashes of all terms differ, as the fingerprints do
 
 
 def fingerprint_column(known: np.ndarray, text: str) -> Column:

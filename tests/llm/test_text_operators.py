@@ -115,6 +115,16 @@ def test_fingerprints_tell_edited_from_other_texts(spark):
     assert len(imatch.lexicon(docs_of(spark, ["x"]).limit(0))) == 0
 
 
+def test_every_term_counts_in_a_fingerprint():
+    words = [f"w{i}" for i in range(3000)]
+    known = np.sort(imatch.terms(" ".join(words)))
+    whole = imatch.fingerprint(" ".join(words), known)
+    for i in range(0, 3000, 10):
+        less = imatch.fingerprint(" ".join(words[:i] + words[i + 1:]), known)
+        assert less != whole and 0.9 < imatch.likeness(less, whole) < 1
+    assert imatch.likeness(whole, imatch.fingerprint(" ".join(reversed(words)), known)) == 1
+
+
 def test_secrets_match_plain_expressions(spark):
     # Credentials made up for the test.
     texts = ["🎉 token=tokenXYZ:abcdefgh12 token=token:abcdefgh PassWord = \"aaaabbbb\"", None, "", "AKIAAKIA1234AKIA9 AKIA12",
