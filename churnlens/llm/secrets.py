@@ -242,12 +242,16 @@ def _as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s.kind + 1), s.start, s.end)), ",")
 
 
+def _count(spans: str, kind: int) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("bigint")
+
+
 def secret_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: number of secrets of each form, a digest of their spans, and all spans."""
     docs = read_table(spark, tables, "documents")
     found = find_secrets(docs.select("doc_id", "text"), train(labelled_strings(docs))).select("doc_id", "fixed", "added")
-    counts = [F.size(F.filter("fixed", lambda s, k=kind: s.kind == k)).cast("bigint").alias(f"n_{name}")
-              for kind, name in enumerate(FORMS)]
+    counts = [_count("fixed", kind).alias(f"n_{name}") for kind, name in enumerate(FORMS)]
     return found.select("doc_id", *counts, F.sha2(_as_text(F.col("fixed")).cast("binary"), 256).alias("base_sha256"),
                         _as_text(F.array_sort(F.concat("fixed", "added"))).alias("spans"))
 
