@@ -132,22 +132,23 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     """Keep one row of each near-duplicate group, that with the smallest key.
 
     Among several rows with that key one stays.  Rows without key come last.
+    Columns may have any names.  An empty table stays empty.
     """
-    columns = docs.columns
-    content = F.xxhash64(*[F.col(f"`{c}`") for c in columns])
+    # Kept apart from the columns of docs, whatever these are called.
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("key"), F.xxhash64(F.struct("*")).alias("content"))
     checkpoint_root(docs.sparkSession)
-    prints = docs.select(F.col(key).alias("key"), content.alias("content"),
-                         fingerprint_column(text, words).alias("fingerprint")).checkpoint()
+    prints = rows.select("key", "content", fingerprint_column(f"doc.`{text}`", words).alias("fingerprint")).checkpoint()
     order = F.struct(F.col("key").isNull().alias("last"), "key", "content")
     first = prints.groupBy("fingerprint", "key", "content").agg(F.count("*").alias("copies")).withColumn("order", order)
     first = first.groupBy("fingerprint").agg(F.min("order").alias("order"), F.min_by("copies", "order").alias("copies"))
     chosen = first.join(fingerprint_groups(prints, radius), "fingerprint").groupBy("group").agg(
         F.min("order").alias("order"), F.min_by("copies", "order").alias("copies"))
-    chosen = chosen.select(F.col("order.content").alias("_content"), F.col("order.key").alias("_key"), "copies").checkpoint()
+    chosen = chosen.select("order.content", F.col("order.key").alias("chosen_key"), "copies").checkpoint()
 
-    def rows(kept: DataFrame) -> DataFrame:
-        return docs.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (content == F.col("_content")), "left_semi")
+    def kept(some: DataFrame) -> DataFrame:
+        same = (rows["content"] == some["content"]) & rows["key"].eqNullSafe(some["chosen_key"])
+        return rows.join(some, same, "left_semi").select("doc.*")
 
     repeated = chosen.where("copies > 1")
-    alone = rows(chosen.where("copies = 1"))
-    return alone if repeated.isEmpty() else alone.union(rows(repeated).dropDuplicates())
+    alone = kept(chosen.where("copies = 1"))
+    return alone if repeated.isEmpty() else alone.union(kept(repeated).dropDuplicates())

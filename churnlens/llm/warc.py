@@ -11,7 +11,8 @@ the record is wanted: equality and IN filters on header columns are pushed down
 to it.  With the option ``payload`` set to ``false`` no payload is unpacked.
 Each file is one partition; a writing task starts a new file at ``FILE_BYTES``.
 
-Folders may be on any file system that pyarrow can open.
+``register`` also tells the format where a path without a scheme lies, as Spark
+itself sees it.  Folders may be on any file system that pyarrow can open.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
 
 from ..sources.tables import read_table
 from ..workspace import new_run_dir
+from .files import open_store, shared_uri
 
 SCHEMA = ("record_id string, record_type string, url string, payload_digest string, payload_bytes bigint, "
           "refers_to string, payload binary")
@@ -43,23 +45,20 @@ FILE_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 HEAD_BYTES = 4096
 LISTING = "_archives"
+ENDINGS = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
-
-
 def _record(row: dict) -> bytes:
-    """A record's bytes: WARC headers, then the HTTP response for a response record."""
+    """A record's bytes: WARC headers, then an HTTP response for a response record and the bare payload for others."""
     lines = {HEADERS[c]: str(row[c]).replace("\r", "%0D").replace("\n", "%0A") for c in HEADERS if row[c] is not None}
+    block, content = row["payload"] or b"", "application/octet-stream"
     if row["record_type"] == "revisit":
         lines["WARC-Profile"] = REVISIT_PROFILE
-        block = b""
-    else:
-        payload = row["payload"] or b""
-        block = f"HTTP/1.1 200 OK\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload
-    lines |= {"WARC-Date": "1970-01-01T00:00:00Z", "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
+        block, content = b"", "application/http; msgtype=response"
+    elif row["record_type"] == "response":
+        block, content = f"HTTP/1.1 200 OK\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block, "application/http; msgtype=response"
+    lines |= {"WARC-Date": "1970-01-01T00:00:00Z", "Content-Type": content, "Content-Length": str(len(block))}
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines.items()) + "\r\n").encode() + block + b"\r\n\r\n"
 
 
@@ -82,6 +81,10 @@ class Archive(InputPartition):
 
 
 class WarcSource(DataSource):
+    """The format ``warc``.  Its option ``path`` is a full address, or lies on the default file system that ``root`` names."""
+
+    root = "file:/"
+
     @classmethod
     def name(cls) -> str:
         return "warc"
@@ -90,12 +93,16 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return WarcReader(self.options["path"], self.options.get("payload", "true").lower() != "false")
+        return WarcReader(self._address(), self.options.get("payload", "true").lower() != "false")
 
     def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
         if overwrite:
             raise ValueError("archives are only added to a folder; use mode append")
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self._address())
+
+    def _address(self) -> str:
+        path = self.options["path"]
+        return path if ":/" in path else self.root.rstrip("/") + "/" + path.lstrip("/")
 
 
 class WarcWriter(DataSourceArrowWriter):
@@ -105,7 +112,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        system, folder = _open(self.path)
+        system, folder = open_store(self.path)
         system.create_dir(folder)
         files, out = [], None
         for batch in iterator:
@@ -121,7 +128,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(files)
 
     def commit(self, messages: list[Written | None]) -> None:
-        system, folder = _open(self.path)
+        system, folder = open_store(self.path)
         system.create_dir(folder)
         with system.open_output_stream(f"{folder}/{LISTING}-{uuid.uuid4().hex}.json") as out:
             out.write(json.dumps([f for m in messages if m for f in m.files]).encode())
@@ -142,8 +149,8 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[Archive]:
-        """One per archive: those listed by finished writes, or all .warc.gz files of a folder from elsewhere."""
-        system, folder = _open(self.path)
+        """One per archive: those listed by finished writes, or all archives of a folder from elsewhere."""
+        system, folder = open_store(self.path)
         names = [f.base_name for f in system.get_file_info(fs.FileSelector(folder))]
         listings = [n for n in names if n.startswith(LISTING)]
         if listings:
@@ -151,10 +158,12 @@ class WarcReader(DataSourceReader):
             for listing in listings:
                 with system.open_input_stream(f"{folder}/{listing}") as file:
                     names += json.loads(file.read())
-        return [Archive(f"{self.path}/{n}") for n in sorted(names) if n.endswith(".warc.gz")]
+        return [Archive(f"{self.path}/{n}") for n in sorted(names) if n.endswith(ENDINGS)]
 
-    def read(self, partition: Archive) -> Iterator[pa.RecordBatch]:
-        system, path = _open(partition.path)
+    def read(self, partition: Archive | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # Spark's way of reading a folder without archives
+            return
+        system, path = open_store(partition.path)
         schema = pa.schema([*[(c, pa.int64() if c == "payload_bytes" else pa.string()) for c in HEADERS], ("payload", pa.binary())])
         rows, held = [], 0
         with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as file:
@@ -180,15 +189,20 @@ class WarcReader(DataSourceReader):
                 continue
             row["payload_bytes"] = None if row["payload_bytes"] is None else int(row["payload_bytes"])
             row["payload"] = None
-            if self.payload and row["record_type"] == "response":
-                block += unpacker.decompress(unpacker.unconsumed_tail)
-                row["payload"] = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
+            if self.payload and row["record_type"] != "revisit":
+                block = (block + unpacker.decompress(unpacker.unconsumed_tail))[:int(fields["Content-Length"])]
+                # A message has its own headers before the payload; other blocks are the payload.
+                message = fields.get("Content-Type", "").startswith("application/http")
+                row["payload"] = block.partition(b"\r\n\r\n")[2] if message else block
             yield row
 
 
 def _members(file) -> Iterator[bytes]:
     """The packed records of an archive; one without stated lengths has to be unpacked to find where it ends."""
-    rest = b""
+    rest = file.read(5)
+    if rest == b"WARC/":
+        yield from _plain_records(file, rest)
+        return
     while True:
         rest += file.read(12 - len(rest)) if len(rest) < 12 else b""
         if len(rest) < 12:
@@ -213,13 +227,37 @@ def _members(file) -> Iterator[bytes]:
             parts.append(unpacker.decompress(piece))
             rest = b""
         rest = unpacker.unused_data
-        packer = zlib.compressobj(0, zlib.DEFLATED, -15)
-        yield packer.compress(b"".join(parts)) + packer.flush()
+        yield _stored(b"".join(parts))
+
+
+def _stored(record: bytes) -> bytes:
+    """A record in the form of a packed one."""
+    packer = zlib.compressobj(0, zlib.DEFLATED, -15)
+    return packer.compress(record) + packer.flush()
+
+
+def _plain_records(file, rest: bytes) -> Iterator[bytes]:
+    """The records of an archive that is not packed."""
+    while True:
+        while b"\r\n\r\n" not in rest:
+            piece = file.read(HEAD_BYTES)
+            if not piece:
+                if rest.strip():
+                    raise ValueError("archive ends inside a record")
+                return
+            rest = (rest + piece).lstrip(b"\r\n")  # line breaks end the record before
+        head = rest.partition(b"\r\n\r\n")[0]
+        length = next(int(line.split(b":")[1]) for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:"))
+        end = len(head) + 4 + length
+        rest += file.read(max(0, end - len(rest)))
+        yield _stored(rest[:end])
+        rest = rest[end:].lstrip(b"\r\n")
 
 
 def register(spark: SparkSession) -> None:
     """Make the format ``warc`` known to a session, with filters pushed down to it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    WarcSource.root = shared_uri(spark, "/")
     spark.dataSource.register(WarcSource)
 
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from churnlens.llm import buckets, lattice, simhash, warc
 from churnlens.llm.components import connected_components
@@ -129,3 +130,36 @@ def test_archives_from_elsewhere_can_be_read(spark, scratch_dir):
         file.write(gzip.compress(record) + gzip.compress(record))
     warc.register(spark)
     assert [bytes(r.payload) for r in spark.read.format("warc").load(scratch_dir).collect()] == [b"body"] * 2
+
+
+def test_archives_of_an_empty_table(spark, scratch_dir):
+    warc.register(spark)
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    warc.page_records(pages).write.format("warc").mode("append").save(scratch_dir + "/none")
+    assert spark.read.format("warc").load(scratch_dir + "/none").count() == 0
+
+
+def test_every_record_type_and_plain_archives_keep_their_payload(spark, scratch_dir):
+    warc.register(spark)
+    rows = [(f"<urn:{kind}>", kind, b"a\r\n\r\nb" * 2000) for kind in ("response", "resource", "conversion", "metadata")]
+    records = spark.createDataFrame(rows, "record_id string, record_type string, payload binary").select(
+        "record_id", "record_type", *[F.lit(None).cast("string").alias(c) for c in ("url", "payload_digest")],
+        F.lit(None).cast("bigint").alias("payload_bytes"), F.lit(None).cast("string").alias("refers_to"), "payload")
+    records.coalesce(1).write.format("warc").mode("append").save(scratch_dir + "/all")
+    packed = next(f for f in os.listdir(scratch_dir + "/all") if f.endswith(".warc.gz"))
+    os.mkdir(scratch_dir + "/plain")
+    with gzip.open(f"{scratch_dir}/all/{packed}") as file, open(scratch_dir + "/plain/a.warc.wet", "wb") as plain:
+        plain.write(file.read())
+    for folder in ("all", "plain"):
+        got = spark.read.format("warc").load(f"{scratch_dir}/{folder}").select("record_id", "record_type", "payload").collect()
+        assert sorted(map(tuple, got)) == sorted(rows)
+
+
+def test_one_document_per_group_with_any_columns(spark):
+    text = "one two three four five six seven eight"
+    rows = [(3, text), (1, text), (1, text), (2, "something else entirely, said once only"), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr(
+        "*", "'x' AS _key", "1 AS key", "2 AS content", "3 AS copies", "4 AS fingerprint", "'y' AS doc", "'z' AS chosen_key", "5 AS _content")
+    kept = simhash.one_per_group(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+    assert simhash.one_per_group(docs.limit(0)).count() == 0
