@@ -109,11 +109,6 @@ def append_history(rows: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def overwrite_history(rows: DataFrame, path: str) -> None:
-    """Replace the whole history with ``rows``, which must not be read from it."""
-    rows.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
-
-
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     from ..schema import HISTORY_SCHEMA
     from pyspark.sql.types import LongType, StructField, StructType

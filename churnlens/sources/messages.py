@@ -3,17 +3,18 @@
 A message value is the UTF-8 text of one JSON object with the 13 record keys.
 Decoding is done by ``from_json`` on the executors, two parses per message:
 
-* the value in brackets as an array of maps, which has one element exactly when
-  the text is one JSON object; all else (empty, truncated, followed by more
-  text, not JSON, an array) is 'malformed';
-* the value against the record schema with ``customer_id`` as a VARIANT, so
-  the id's JSON type is known.  A JSON string is kept as given (leading zeros
-  too); an integer becomes its decimal digits; anything else (absent, null,
+* the value as the first element of an array whose second is a mark made from
+  the value itself.  The array holds just these two exactly when the text is one
+  JSON object; all else (empty, truncated, followed by more text, not JSON, an
+  array) is 'malformed';
+* the value against the record schema, with fields whose JSON type matters as
+  VARIANT.  A ``customer_id`` that is a JSON string is kept as given (leading
+  zeros too); an integer becomes its decimal digits; anything else (absent, null,
   fractional, boolean, object) is 'no_key'.
 
-String fields take JSON strings only, ``churn`` only 0 and 1.  Integer fields take JSON integers only: ``30.0``, ``3e1`` or ``NaN`` become
-NULL.  ``total_spend`` takes any JSON number, not quoted ones, and NaN stays NaN.  Unknown
-keys are ignored.
+String fields take JSON strings only, ``churn`` only 0 and 1.  Integer fields take
+JSON integers only: ``30.0``, ``3e1`` or ``NaN`` become NULL.  ``total_spend`` takes
+any JSON number, not quoted ones, and NaN stays NaN.  Unknown keys are ignored.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ from ..schema import RECORD_COLUMNS, RECORD_SCHEMA
 # Variant types that a JSON integer literal parses to.
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-_DECODE_SCHEMA = StructType(
-    [StructField("customer_id", VariantType(), True)]
-    + [f for f in RECORD_SCHEMA.fields if f.name != "customer_id"]
-)
+_NUMBER_VARIANTS = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+
+_DECODE_SCHEMA = StructType([
+    StructField(f.name, VariantType(), True) if isinstance(f.dataType, StringType) or f.name == "total_spend" else f
+    for f in RECORD_SCHEMA.fields
+])
 _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
 
 
@@ -41,8 +44,11 @@ def _text(value: Column) -> Column:
 def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_obj`` (object or NULL), ``_rec`` (typed fields) and ``_id_type``."""
     text = _text(F.col(value_col))
-    one = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit("]")), "array<map<string,string>>", _JSON_OPTIONS)
-    parsed = messages.withColumn("_text", text).withColumn("_obj", F.when(F.size(one) == 1, one[0]))
+    mark = F.md5(F.col("_text").cast("binary"))
+    both = F.from_json(F.concat(F.lit("["), F.col("_text"), F.lit(',{"'), mark, F.lit('":""}]')), "array<map<string,string>>", _JSON_OPTIONS)
+    parsed = messages.withColumn("_text", text).withColumn("_both", both)
+    alone = (F.size("_both") == 2) & F.map_contains_key(F.get("_both", F.lit(1)), mark)
+    parsed = parsed.withColumn("_obj", F.when(alone, F.get("_both", F.lit(0)))).drop("_both")
     parsed = parsed.withColumn("_rec", F.from_json(F.col("_text"), _DECODE_SCHEMA, _JSON_OPTIONS))
     return parsed.withColumn("_id_type", F.schema_of_variant(F.col("_rec.customer_id")))
 
@@ -56,19 +62,17 @@ def _key_text() -> Column:
     ).when(digits.rlike("^-?[0-9]+$"), digits)  # an integer beyond 64 bits
 
 
-def _quoted(field: str) -> Column:
-    """Whether the message gives a field as a JSON string; quotes inside strings are escaped and don't match."""
-    return F.col("_text").rlike(f'"{field}"\\s*:\\s*"')
-
-
 def _fields() -> list[Column]:
     """The record's fields, NULL where the JSON value is of another type."""
+    spend = F.col("_rec.total_spend")
     values = {"churn": F.when(F.col("_rec.churn").isin(0, 1), F.col("_rec.churn")),
-              "total_spend": F.when(~_quoted("total_spend"), F.col("_rec.total_spend"))}
+              "total_spend": F.when(F.schema_of_variant(spend).rlike(_NUMBER_VARIANTS), F.variant_get(spend, "$", "double"))}
     for f in RECORD_SCHEMA.fields:
         if isinstance(f.dataType, StringType):
-            values[f.name] = F.when(_quoted(f.name), F.col(f"_rec.{f.name}"))
-    return [_key_text().alias("customer_id")] + [values.get(c, F.col(f"_rec.{c}")).alias(c) for c in RECORD_COLUMNS[1:]]
+            value = F.col(f"_rec.{f.name}")
+            values[f.name] = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    values["customer_id"] = _key_text()
+    return [values.get(c, F.col(f"_rec.{c}")).alias(c) for c in RECORD_COLUMNS]
 
 
 def reject_reason() -> Column:

@@ -122,3 +122,14 @@ def test_only_one_whole_object_with_fields_of_the_right_type_decodes(spark):
     assert got[2].customer_id == "12345678901234567890"
     assert (got[3].gender, got[3].churn, got[3].total_spend) == (None, None, None)
     assert got[4].churn == 1 and got[4].total_spend != got[4].total_spend
+
+
+def test_text_around_an_object_and_nested_keys_do_not_matter_to_its_fields(spark):
+    # Messages made up for the test.
+    malformed = ['{"customer_id": 1}]', '{"customer_id": 1}] junk [', '{"customer_id": 1},{"customer_id": 2}', '{"customer_id": 1},{}] [', 'x{"customer_id": 1}']
+    nested = '{"customer_id": 3, "gender": 5, "total_spend": 7.25, "more": {"gender": "M", "total_spend": "9", "customer_id": "4"}}'
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate([*malformed, nested])], "msg_offset bigint, value binary")
+    got = {r.msg_offset: r for r in messages.decode_with_status(rows, keep=["msg_offset"]).collect()}
+    assert [got[i].reason for i in range(len(malformed))] == ["malformed"] * len(malformed)
+    last = got[len(malformed)]
+    assert (last.reason, last.customer_id, last.gender, last.total_spend) == (None, "3", None, 7.25)

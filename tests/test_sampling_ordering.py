@@ -73,3 +73,25 @@ def test_split_after_cap_is_independent(spark):
     n = split.count()
     test_share = split.filter("split = 'test'").count() / n
     assert abs(test_share - 0.2) <= 0.01
+
+
+def test_binomial_draws_invert_the_distribution(spark):
+    for n, p in ((1, 0.3), (7, 0.25), (60, 0.8), (400, 0.1)):
+        chances = [math.comb(n, k) * p ** k * (1 - p) ** (n - k) for k in range(n + 1)]
+        draws = spark.range(0, 20000).select(((F.col("id") + 0.5) / 20000).alias("u"))
+        counts = {r.k: r["count"] / 20000 for r in draws.select(sampling.binomial(F.lit(n).cast("bigint"), p, F.col("u")).alias("k")).groupBy("k").count().collect()}
+        assert all(abs(counts.get(k, 0) - chance) < 2e-4 for k, chance in enumerate(chances)), (n, p)
+
+
+def test_copies_of_a_row_are_kept_independently(spark):
+    """A third of all rows are one row; it keeps its share instead of staying or going as a whole."""
+    df = spark.range(0, 60000).select(
+        F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 6)).alias("k"), F.lit(None).cast("string").alias("row"), F.lit(float("nan")).alias("a"))
+    for cap in (3000, 50000):
+        kept = sampling.capped_sample(df, cap, 42)
+        assert kept.columns == df.columns and abs(kept.count() - cap) <= 4 * math.sqrt(cap)
+        copies = kept.filter("k = -1").count()
+        assert abs(copies - cap / 3) <= 4 * math.sqrt(cap / 3)
+        assert kept.groupBy("k").count().exceptAll(sampling.capped_sample(df.repartition(3), cap, 42).groupBy("k").count()).isEmpty()
+    pairs = sampling.capped_sample(df.filter("k >= 0"), 20000, 42).groupBy("k").count().groupBy("count").count().collect()
+    assert {r[0] for r in pairs} == {1, 2, 3, 4}  # of four copies each

@@ -1,10 +1,15 @@
 """Upkeep jobs, stored rejects and served models."""
 
+import os
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.plans import ingest, requests, requests_sql, scoring, training, upkeep
+from churnlens.operators import model
 from churnlens.sources.models import ModelStore
-from churnlens.sources.tables import record_messages, stored_predictions, view_requests
+from churnlens.sources.tables import label_history, maintained_table, record_messages, stored_predictions, view_requests
 
 from shared_helpers import data_root, duck, duck_rows, rows_of, tables
 
@@ -56,3 +61,53 @@ def test_deep_pages_match_reference_sql(spark):
     answers = requests.page_answers(stored_predictions(spark, tables(scale)), pages)
     assert rows_of(answers) == duck_rows(con, requests_sql.REQUEST_LOG_PAGES_SQL)[1]
     assert answers.agg(F.max("pos")).first()[0] > requests.GROUP_LIMIT
+
+
+def test_later_jobs_read_the_replaced_tables(spark, scratch_dir):
+    root = shutil.copytree(tables("odd"), f"{scratch_dir}/tables")
+    before = label_history(spark, root).count()
+    cleaned = rows_of(upkeep.history_cleanup(spark, root, state=root))
+    assert 0 < len(cleaned) < before and os.path.exists(f"{root}/label_history.versions/finished/00000001")
+    assert rows_of(training.labelled_rows(spark, root)) == cleaned
+    assert rows_of(upkeep.history_cleanup(spark, root, state=root)) == cleaned
+
+    upkeep.refresh_predictions(spark, root, state=root)
+    refreshed = rows_of(stored_predictions(spark, root))
+    assert upkeep.refresh_predictions(spark, root, state=root).filter("change <> 'kept'").isEmpty()
+    assert rows_of(stored_predictions(spark, root)) == refreshed
+
+
+def test_a_stopped_replacement_leaves_the_old_table(spark, scratch_dir):
+    spark.range(5).write.parquet(f"{scratch_dir}/label_history.parquet")
+    table = maintained_table(spark, scratch_dir, "label_history")
+    table.schema = None
+    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    for rows_before in (5, 7):
+        with pytest.raises(Exception, match="stopped"):
+            table.replace(failing)
+        assert table.read().count() == rows_before
+        table.replace(spark.range(7))
+        assert table.read().count() == 7
+    assert table.current().endswith("00000004")
+
+
+def test_the_current_model_serves_on_if_the_candidate_fails(spark, scratch_dir, monkeypatch):
+    fit, calls = model.fit_model, []
+
+    def failing_second(*args, **options):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("no memory")
+        return fit(*args, **options)
+
+    monkeypatch.setattr(model, "fit_model", failing_second)
+    rows = {r.model: r for r in upkeep.retrain_and_promote(spark, tables("odd"), scratch_dir).collect()}
+    assert rows["current"].serving and not rows["candidate"].serving and rows["candidate"].auc is None
+    assert ModelStore(spark, scratch_dir).latest_version() == 0
+
+
+def test_the_best_forest_is_saved(spark, scratch_dir):
+    rows = upkeep.tune_forest(spark, tables("sf0.001"), scratch_dir).collect()
+    best = [r for r in rows if r.best]
+    assert len(rows) == 4 and len(best) == 1 and best[0].auc == max(r.auc for r in rows)
+    assert ModelStore(spark, scratch_dir).versions().first().n_train == rows[0].n_tested
