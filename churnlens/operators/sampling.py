@@ -62,7 +62,8 @@ def sample_copies(df: DataFrame, fraction: float, seed: int, purpose: str = "cap
     """Keep each row with probability ``fraction``, copies of a row independently of each other.
 
     Only hashes of the rows are shuffled and counted.  A row with very many
-    copies has them counted in parts, and no task ever holds them.
+    copies has them counted in parts, and no task ever holds them.  ``df`` is read
+    twice and has to give the same rows each time.
     """
     columns = [F.col(f"`{c}`") for c in df.columns]
     whole = df.select(F.struct(*columns).alias("row"), F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(seed), *columns).alias("b"))

@@ -36,10 +36,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """A job's own Parquet table, or None before its first write; other failures are raised."""
+    """A job's own Parquet table, or None before its first write has finished; other failures are raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as failure:
-        if failure.getCondition() != "PATH_NOT_FOUND":
+        if failure.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None

@@ -209,3 +209,68 @@ def test_model_versions_tell_what_they_served(spark, scratch_dir):
     assert [(r.version, r.published_by, r.first_batch, r.last_batch, r.n_batches) for r in got] == [
         (0, None, 0, 0, 1), (1, 0, 1, 2, 2), (2, 2, None, None, 0)]
     assert all(r.n_test > 0 and 0 <= r.auc <= 1 for r in got)
+
+
+def test_stored_ids_are_checked_in_their_buckets(spark, scratch_dir):
+    from churnlens.sources.predictions import ROWS_PER_BUCKET, buckets_for
+
+    assert [buckets_for(n * ROWS_PER_BUCKET) for n in (0, 8, 9, 1000)] == [8, 8, 16, 1024]
+    store = PredictionStore(spark, os.path.join(scratch_dir, "p"), expected_rows=20 * ROWS_PER_BUCKET)
+    store.append(stored_predictions(spark, tables("odd")))
+    assert store.buckets == PredictionStore(spark, store.path).exists() * 32
+    ids = record_messages(spark, tables("odd")).select(F.col("msg_offset").cast("string").alias("customer_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = store.stored_offsets(ids)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored_side = plan[:plan.index("Exchange")]
+    assert plan.count("Exchange") == 1 and store.table in stored_side and "customer_id" in stored_side
+
+
+class FailingStore(PredictionStore):
+    """Fails each batch of an even number once, when a part of it is written."""
+
+    def upsert(self, scored, order_col="msg_offset", tag="batch", batch_id=None):
+        self.failed = getattr(self, "failed", set())
+        if batch_id % 2 == 0 and batch_id not in self.failed:
+            self.failed.add(batch_id)
+            super().upsert(scored.filter("msg_offset % 2 = 0"), order_col, tag, batch_id)
+            raise RuntimeError("storage is away")
+        return super().upsert(scored, order_col, tag, batch_id)
+
+
+def test_a_failed_batch_is_recorded_and_stored_later(spark, scratch_dir):
+    root = tables("odd")
+    topic = os.path.join(scratch_dir, "topic")
+    _stage(spark, root, topic)
+    stream = ScoringStream(spark, os.path.join(scratch_dir, "state"), features.fit_medians(label_history(spark, root)), use_model=False, at=AT)
+    stream.store = FailingStore(spark, stream.store.path)
+    stream.store.seed(stored_predictions(spark, root))
+    stream.start(S.topic_mirror_stream(spark, topic).drop("segment"), os.path.join(scratch_dir, "ck"), {"availableNow": True}).awaitTermination()
+    # The last batch failed and no later one came; a new run finds it.
+    later = ScoringStream(spark, stream.state_dir, stream.medians, use_model=False, at=AT)
+    assert later._waiting() == {4} and later.recover() == []
+    assert rows_of(later.store.read()) == rows_of(scoring.prediction_upsert(spark, root, at=AT))
+    metrics = later.metrics()
+    assert {r.batch_id for r in metrics.filter("outcome = 'failed' AND error LIKE '%storage is away%'").collect()} == {0, 2, 4}
+    assert metrics.filter("outcome = 'stored'").count() == 5
+
+
+def test_the_history_sample_grows_without_the_history(spark, scratch_dir):
+    history = label_history(spark, tables("odd")).filter("churn IS NOT NULL").limit(1000).checkpoint()
+    policy = RetrainPolicy(history_cap=500)
+    stream = ScoringStream(spark, os.path.join(scratch_dir, "state"), None, policy=policy, seed_history=history)
+
+    def batch(number):
+        rows = history.withColumns({"customer_id": F.lit(f"new {number}"), "batch_id": F.lit(number).cast("bigint"), "msg_offset": F.xxhash64("age", "total_spend", "batch_id", F.lit(number), F.monotonically_increasing_id())})
+        scoring.append_history(rows, stream.history_path)
+
+    batch(0)
+    assert stream.history_sample(0).count() == 500
+    batch(1)
+    stream.seed_history = None  # what is sampled already needs no history
+    shares = {r.customer_id: r["count"] for r in stream.history_sample(2).groupBy(
+        F.when(F.col("customer_id").startswith("new"), F.col("customer_id")).alias("customer_id")).count().collect()}
+    assert sum(shares.values()) == 500 and all(abs(n - 500 / 3) < 45 for n in shares.values())
+    assert stream.history_sample(2).count() == 500  # a replay
