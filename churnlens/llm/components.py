@@ -53,6 +53,8 @@ def _large_star(links: DataFrame) -> DataFrame:
     ends = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
         links.select(F.col("low").alias("node"), F.col("high").alias("other")))
     least = ends.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+    # Kept apart from the join, so that Spark can split the many links of a large group's centre.
+    least = least.checkpoint()
     larger = ends.where("other > node").join(least, "node")
     return _distinct(larger.select(F.col("other").alias("high"), F.col("least").alias("low")))
 

@@ -5,15 +5,18 @@ and rounds them to the nearest point of E8, the densest lattice there.  Similar
 vectors fall into the same or a neighbouring cell, so a vector enters its own
 cell and the nearest ones around it.  What meets in a cell is compared by exact cosine.
 
-With the default parameters a pair at a cosine of 0.93 in 64 dimensions meets
-in some table with a probability above 0.99, closer pairs more surely, while
-below one in a hundred unrelated pairs is compared.  A finer lattice
-(``SCALE``) with more tables compares fewer.
+The lattice's scale and the number of tables follow from the vectors' length and
+the cosine asked for: ``settings`` measures on random pairs how often they meet in
+one table, and takes as many tables as make a pair at just that cosine meet with a
+probability of ``SURE``.  At a cosine of 0.93 in 64 dimensions below one in a hundred
+unrelated pairs is compared; lower cosines and fewer dimensions take more tables.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import combinations, product
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -27,8 +30,12 @@ from .buckets import cells, compare_cells, forest
 from .components import connected_components
 
 MIN_COSINE = 0.93
+#: For a cosine of at least MIN_COSINE and 64 dimensions.
 TABLES = 10
 SCALE = 6.0
+SURE = 0.99
+MOST_TABLES = 60
+TRIAL_PAIRS = 4_000
 #: Cells per table that a vector enters: its own and the nearest neighbours.
 PROBES = 2
 SEED = 11
@@ -83,6 +90,36 @@ def buckets(vectors: np.ndarray, tables: int = TABLES, scale: float = SCALE, pro
     return out
 
 
+def random_pairs(dimensions: int, cosine: float, n: int, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors in pairs at exactly the given cosine."""
+    rng = np.random.default_rng(seed)
+    a, b = rng.normal(size=(2, n, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    return a, cosine * a + (1 - cosine ** 2) ** 0.5 * b
+
+
+@lru_cache
+def settings(dimensions: int, cosine: float) -> tuple[int, float]:
+    """(tables, scale) with which pairs at ``cosine`` meet with a probability of ``SURE``, in the finest lattice that allows it."""
+    if dimensions == 64 and cosine >= MIN_COSINE:
+        return TABLES, SCALE
+    if dimensions < 2 or cosine <= 0:
+        return 1, 0.0  # everything shares one cell
+    a, b = random_pairs(dimensions, min(cosine, 1.0), TRIAL_PAIRS)
+    trials = 8
+    scale = SCALE * (dimensions / 64) ** 0.5  # keeps the length of what is projected to eight dimensions
+    while True:
+        left, right = buckets(a, trials, scale), buckets(b, trials, scale)
+        met = (left[:, :, :, None] == right[:, :, None, :]).any(axis=(2, 3)).mean()
+        tables = 1 if met >= SURE else MOST_TABLES + 1 if met <= 0 else ceil(log(1 - SURE) / log(1 - met))
+        # Tables share the pair's length, so some pairs are less lucky in all of them.
+        if tables * 1.25 <= MOST_TABLES:
+            return ceil(tables * 1.25), scale
+        scale *= 0.9
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Rows of length 1 in double precision, safe for very large and very small components."""
     vectors = vectors.astype(np.float64)
@@ -122,7 +159,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         sizes = given.map(len)
         for size in sizes.unique():
             at = np.flatnonzero(sizes == size)
-            for i, row in zip(at, buckets(_unit(np.stack(given.iloc[at]))).reshape(len(at), -1), strict=True):
+            for i, row in zip(at, buckets(_unit(np.stack(given.iloc[at])), *settings(size, cosine)).reshape(len(at), -1), strict=True):
                 found.iat[i] = row
         return found
 

@@ -116,7 +116,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     groups = fingerprint_groups(prints, radius)
     first = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
     placed = first.join(groups, "fingerprint")
-    smallest = placed.groupBy("group").agg(F.min("first").alias("component_id"))
+    # Kept apart from the join, so that Spark can split a large group.
+    smallest = placed.groupBy("group").agg(F.min("first").alias("component_id")).checkpoint()
     components = placed.join(smallest, "group").select("fingerprint", "component_id")
     return prints.join(components, "fingerprint").select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -163,3 +163,16 @@ def test_one_document_per_group_with_any_columns(spark):
     kept = simhash.one_per_group(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
     assert simhash.one_per_group(docs.limit(0)).count() == 0
+
+
+def test_lattice_settings_fit_dimensions_and_cosine():
+    """Nearly all pairs at just the wanted cosine meet, and few unrelated ones."""
+    for dimensions in (32, 64, 384):
+        for cosine in (0.8, 0.93):
+            settings = lattice.settings(dimensions, cosine)
+
+            def meet(at):
+                a, b = (lattice.buckets(v, *settings) for v in lattice.random_pairs(dimensions, at, 2000, seed=5))
+                return (a[:, :, :, None] == b[:, :, None, :]).any(axis=(1, 2, 3)).mean()
+
+            assert meet(cosine) > 0.98 and meet(0.0) < 0.1
