@@ -16,6 +16,7 @@ import numpy as np
 
 LONGEST = 16
 LANE = 64
+WORD = np.uint64(64)
 #: Zero bytes after the packed codes, so that a look at the next bits never leaves the text.
 PADDING = 4
 
@@ -81,23 +82,43 @@ class Codebook:
         table[:shares.sum()] = np.repeat(self._order, shares)
         return table
 
-    def pack(self, ids: np.ndarray) -> tuple[bytes, bytes]:
-        """(bits, checkpoints) of some ids, which must all have a code."""
-        if not len(ids):
-            return b"", b""
-        sizes = self.lengths[ids].astype(np.int64)
-        if not sizes.all():
+    def pack(self, ids: np.ndarray, counts: np.ndarray) -> list[tuple[bytes, bytes]]:
+        """(bits, checkpoints) of consecutive blocks of ``counts`` ids, which must all have a code."""
+        joined = 4 if self.longest <= 16 else 2  # codes that fit into one 64-bit word
+        padded = -(-counts // joined) * joined
+        begin = np.cumsum(padded) - padded
+        place = np.arange(len(ids)) + np.repeat(begin - (np.cumsum(counts) - counts), counts)
+        sizes, values = np.zeros((2, int(padded.sum())), dtype=np.uint64)
+        sizes[place], values[place] = self.lengths[ids], self.codes[ids]
+        if not sizes[place].all():
             raise ValueError("an id has no code")
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        checkpoints = np.diff(ends[np.append(np.arange(LANE, len(ids), LANE), len(ids)) - 1], prepend=0).astype("<u2")
-        # Each code lies in at most four bytes; codes share no bit, so adding them up sets each bit once.
-        words = self.codes[ids] << (32 - sizes - (starts & 7))
-        out = np.zeros((int(ends[-1]) + 7) // 8 + 3)
-        for k in range(4):
-            part = np.bincount((starts >> 3) + k, weights=(words >> (24 - 8 * k)) & 255)
-            out[:len(part)] += part[:len(out)]
-        return out[:-3].astype(np.uint8).tobytes(), checkpoints.tobytes()
+        lanes = -(-counts // LANE)
+        first = np.cumsum(lanes) - lanes
+        lane_begin = np.repeat(begin, lanes) + (np.arange(lanes.sum()) - np.repeat(first, lanes)) * LANE
+        checkpoints = np.add.reduceat(sizes, lane_begin).astype("<u2") if len(ids) else np.zeros(0, dtype="<u2")
+        groups = padded // joined
+        while joined > 1:
+            values = values[0::2] << sizes[1::2] | values[1::2]
+            sizes = sizes[0::2] + sizes[1::2]
+            joined //= 2
+        # Each block gets whole words of its own; a group of codes lies in one word or in two.
+        ends = np.append(np.uint64(0), np.cumsum(sizes))
+        upto = np.cumsum(groups)
+        bits = (ends[upto] - ends[upto - groups]).astype(np.int64)
+        words = -(-bits // 64)
+        start = np.cumsum(words) - words
+        starts = ends[:-1] + np.repeat((start * 64).astype(np.uint64) - ends[upto - groups], groups)
+        word, shift = (starts >> np.uint64(6)).astype(np.int64), starts & np.uint64(63)
+        left = values << ((WORD - sizes) & np.uint64(63))
+        out = np.zeros(int(words.sum()) + 1, dtype=np.uint64)
+        if len(ids):
+            firsts = np.flatnonzero(np.diff(word, prepend=-1))
+            out[word[firsts]] = np.bitwise_or.reduceat(left >> shift, firsts)
+            lasts = np.append(firsts[1:], len(word)) - 1
+            out[word[lasts] + 1] |= np.where(shift[lasts] > 0, left[lasts] << ((WORD - shift[lasts]) & np.uint64(63)), np.uint64(0))
+        text, steps = out.astype(">u8").tobytes(), checkpoints.tobytes()
+        return [(text[8 * at:8 * at + (n + 7) // 8], steps[2 * lane:2 * (lane + k)])
+                for at, n, lane, k in zip(start.tolist(), bits.tolist(), first.tolist(), lanes.tolist(), strict=True)]
 
     def unpack(self, blocks: list[tuple[int, bytes, bytes]]) -> np.ndarray:
         """The ids of several blocks of (number of ids, bits, checkpoints), one after the other."""

@@ -122,39 +122,53 @@ def encoded(text: str, definition: str, end: int | None = END_OF_DOCUMENT) -> Co
     return encode(F.col(text))
 
 
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a batch in a row, and how many each document has."""
+    offsets = np.frombuffer(column.buffers()[1], dtype="<i4")[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
+    return data.view("<u4"), np.diff(offsets) // 4
+
+
 def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids.as_buffer() or b"", dtype="<u4"))
-            if len(found) > len(counts):
-                counts, found = found, counts
-            counts[:len(found)] += found
+        found = np.bincount(_flat(batch["ids"])[0])
+        if len(found) > len(counts):
+            counts, found = found, counts
+        counts[:len(found)] += found
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"id": used, "n": counts[used]})
 
 
-def _pack(batches: Iterator[pa.RecordBatch], lengths: bytes) -> Iterator[pa.RecordBatch]:
-    """Documents as packed blocks."""
-    book = Codebook(np.frombuffer(zlib.decompress(lengths), dtype=np.uint8))
-    for batch in batches:
-        rows, held = [], 0
-        for key, row, buffer in zip(batch["key"].to_pylist(), batch["row"].to_pylist(), batch["ids"], strict=True):
-            ids = np.frombuffer(buffer.as_buffer() or b"", dtype="<u4")
-            for at in range(0, max(len(ids), 1), BLOCK_IDS):
-                part = ids[at:at + BLOCK_IDS]
-                bits, checkpoints = book.pack(part)
-                head = BLOCK.pack(key or 0, key is None, at + BLOCK_IDS < len(ids), len(part), len(checkpoints), len(bits))
-                rows.append({"key": key, "row": row, "at": at, "n": len(part), "packed": head + checkpoints + bits})
-                held += len(bits)
-            if held >= FILE_BYTES // 8:
-                yield pa.RecordBatch.from_pylist(rows, _PACKED)
-                rows, held = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, _PACKED)
+_PACKED = pa.schema([("range", pa.int32()), ("key", pa.int64()), ("row", pa.int64()), ("at", pa.int64()), ("n", pa.int64()), ("packed", pa.binary())])
 
 
-_PACKED = pa.schema([("key", pa.int64()), ("row", pa.int64()), ("at", pa.int64()), ("n", pa.int64()), ("packed", pa.binary())])
+def _pack(batches: Iterator[pa.RecordBatch], lengths: bytes, bounds: list[int]) -> Iterator[pa.RecordBatch]:
+    """Documents as packed blocks, with the range of keys that they belong to."""
+    book = Codebook(np.frombuffer(zlib.decompress(lengths), dtype=np.uint8))
+    for batch in batches:
+        ids, counts = _flat(batch["ids"])
+        no_key, row = batch["key"].is_null().to_numpy(zero_copy_only=False), batch["row"].to_numpy()
+        key = batch["key"].fill_null(0).to_numpy()
+        # A key that fills several ranges is dealt over them.
+        low, high = np.searchsorted(bounds, key, "left"), np.searchsorted(bounds, key, "right")
+        place = np.where(no_key, 0, low + row % (high - low + 1))
+        pieces = np.maximum(-(-counts // BLOCK_IDS), 1)
+        doc = np.repeat(np.arange(len(counts)), pieces)
+        at = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * BLOCK_IDS
+        sizes = np.minimum(counts[doc] - at, BLOCK_IDS)
+        ends = np.cumsum(sizes)
+        cuts = np.flatnonzero(np.diff(ends // IDS_AT_ONCE, prepend=0, append=-1))
+        for start, end in zip([0, *cuts], [*cuts, len(doc)], strict=True):
+            if start == end:
+                continue
+            mine = slice(start, end)
+            rows = []
+            for d, a, n, (bits, checkpoints) in zip(doc[mine].tolist(), at[mine].tolist(), sizes[mine].tolist(), book.pack(
+                    ids[ends[start] - sizes[start]:ends[end - 1]], sizes[mine]), strict=True):
+                head = BLOCK.pack(int(key[d]), bool(no_key[d]), a + n < counts[d], n, len(checkpoints), len(bits))
+                rows.append((int(place[d]), None if no_key[d] else int(key[d]), int(row[d]), a, n, head + checkpoints + bits))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PACKED.types, strict=True)], schema=_PACKED)
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str, lengths: bytes) -> Iterator[pa.RecordBatch]:
@@ -201,8 +215,11 @@ def write_tokens(tokens: DataFrame, folder: str, key: str = "doc_id", ids: str =
     lengths = zlib.compress(code_lengths(counts).tobytes())
 
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = rows.mapInArrow(partial(_pack, lengths=lengths), "key bigint, row bigint, at bigint, n bigint, packed binary")
-    ordered = packed.repartitionByRange(ranges, "key", "row").sortWithinPartitions("key", "row", "at")
+    shares = F.lit([i / ranges for i in range(1, ranges)] or [1.0])
+    bounds = rows.agg(F.percentile_approx("key", shares, max(10_000, 100 * ranges))).first()[0] or []
+    packed = rows.mapInArrow(partial(_pack, lengths=lengths, bounds=bounds[:ranges - 1]),
+                             "range int, key bigint, row bigint, at bigint, n bigint, packed binary")
+    ordered = packed.repartitionById(ranges, "range").sortWithinPartitions("key", "row", "at")
     files = ordered.select("n", "at", "packed").mapInArrow(
         partial(_write_files, folder=f"{folder}/data", lengths=lengths), "part bigint, number bigint, name string, n_tokens bigint")
     files.write.parquet(f"{folder}/files")

@@ -34,11 +34,9 @@ def test_blocks_decode_side_by_side(sizes):
     rng = np.random.default_rng(3)
     ids = np.minimum(rng.zipf(1.3, sum(sizes) + 1), 70_000).astype("<u4")
     book = Codebook(code_lengths(np.bincount(ids)))
-    blocks, at = [], 0
-    for n in sizes:
-        blocks.append((n, *book.pack(ids[at:at + n])))
-        at += n
-    assert book.unpack(blocks).tolist() == ids[:at].tolist()
+    packed = book.pack(ids[:-1], np.array(sizes))
+    assert book.unpack([(n, *block) for n, block in zip(sizes, packed, strict=True)]).tolist() == ids[:-1].tolist()
+    assert [book.pack(ids[:n], np.array([n]))[0] for n in sizes][0] == packed[0]
 
 
 def library_ids(texts):
