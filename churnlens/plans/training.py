@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import features, model as M, sampling
 from ..operators.cohorts import labelled
+from ..operators.running_medians import RunningMedians
 from ..sources.models import ModelStore
 from ..sources.tables import label_history
 from ..workspace import new_run_dir
@@ -57,6 +58,13 @@ def approx_median_impute(spark: SparkSession, root: str) -> DataFrame:
     return features.approx_median_table(label_history(spark, root))
 
 
+def running_medians(spark: SparkSession, root: str) -> DataFrame:
+    """The approximate medians after every batch of the history, from one small sketch per batch and feature."""
+    medians = RunningMedians(spark, os.path.join(new_run_dir(spark, "running_medians"), "sketches"))
+    medians.add(label_history(spark, root))
+    return medians.history()
+
+
 def index_categories(spark: SparkSession, root: str) -> DataFrame:
     """Index of each categorical value by falling frequency, plus the unknown index."""
     return features.category_index(label_history(spark, root))
