@@ -66,10 +66,8 @@ def record_publish(spark: SparkSession, root: str, servers: str | None = None, t
     there without a key.  Without ``servers`` they stay in the table.
     """
     valid = valid_landed_records(spark, root)
-    value = F.regexp_replace(messages.encode_record(valid), r'"total_spend":"(NaN|Infinity|-Infinity)"',
-                             r'"total_spend":$1')
     outbox = os.path.join(new_run_dir(spark, "record_publish"), "messages")
-    valid.select("source_file", "file_row", "customer_id", value.alias("value")).repartition("source_file").write.parquet(outbox)
+    valid.select("source_file", "file_row", "customer_id", messages.message_text().alias("value")).repartition("source_file").write.parquet(outbox)
     stored = spark.read.parquet(outbox)
     if servers:
         messages.publish(stored, servers, topic)

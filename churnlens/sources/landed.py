@@ -10,13 +10,24 @@ because the prediction table is keyed by that id.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..schema import LANDED_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 
 EXCLUDED_NAME = "customer_data.csv"
 
+# How landed files are written: quotes are doubled inside quoted fields, spaces count,
+# a field without anything is NULL and "" is an empty text.  Spark would read both of
+# the last as NULL, so an empty text is read as a mark first.
+_EMPTY_TEXT = "\ue000"
+CSV_FORMAT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": _EMPTY_TEXT}
+
 
 def eligible_file(path_col: str | Column = "source_file") -> Column:
     """True for paths ending in '.csv' (exact case) that do not contain customer_data.csv."""
@@ -69,6 +80,22 @@ def split_landed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid_records(lines), rejected_lines(lines)
 
 
+def csv_records(df: DataFrame) -> DataFrame:
+    """Rows read with ``CSV_FORMAT``, with their empty texts, file path and modification time."""
+    text = [F.when(F.col(f.name) != _EMPTY_TEXT, F.col(f.name)).when(F.col(f.name).isNotNull(), "").alias(f.name)
+            if isinstance(f.dataType, StringType) else F.col(f.name) for f in RECORD_SCHEMA.fields]
+    return df.select(*text, F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_modification_time").alias("file_modified_at"))
+
+
+def name_under(folder: str, path_col: str) -> Column:
+    """A file's name relative to ``folder``, from its path as Spark reports it."""
+    inside = re.escape(urlsplit(folder).path.rstrip("/") + "/")
+    # Only the percent signs are escapes here; a plus sign is part of the name.
+    path = F.url_decode(F.replace(F.col(path_col), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, f"^.*?{inside}", "")
+
+
 def csv_scan(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Read landed CSV files with a header and the declared record schema.
 
@@ -79,19 +106,12 @@ def csv_scan(spark: SparkSession, path: str, recursive: bool = True) -> DataFram
     """
     df = (
         spark.read.schema(RECORD_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .options(**CSV_FORMAT)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", recursive)
         .csv(path)
     )
-    meta = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
-    )
-    return number_lines(meta)
+    return number_lines(csv_records(df))
 
 
 def number_lines(rows: DataFrame) -> DataFrame:

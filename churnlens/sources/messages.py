@@ -101,15 +101,16 @@ def decode_with_status(messages: DataFrame, keep: list[str] | None = None) -> Da
     return parsed.select(*[F.col(c) for c in keep], reject_reason().alias("reason"), *_fields())
 
 
-def encode_record(df: DataFrame) -> Column:
-    """One JSON object with exactly the 13 record keys; NULL fields written as null.
-
-    ``customer_id`` is a JSON string; NaN spend is written as the NaN token,
-    which the decoder reads back as NaN.
-    """
+def encode_record() -> Column:
+    """One JSON object with exactly the 13 record keys; NULL fields written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in RECORD_COLUMNS]), {"ignoreNullFields": "false"})
 
 
+def message_text() -> Column:
+    """The record as the topic carries it: NaN and infinite spend as bare tokens, which the decoder reads back."""
+    return F.regexp_replace(encode_record(), r'"total_spend":"(NaN|Infinity|-Infinity)"', r'"total_spend":$1')
+
+
 def kafka_source(spark: SparkSession, servers: str, topic: str, max_offsets: int = 5000,
                  min_partitions: int = 12) -> DataFrame:
     """The record topic as a stream: earliest offsets, bounded batches, lost offsets tolerated."""
