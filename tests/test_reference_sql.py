@@ -2,7 +2,7 @@
 
 import pytest
 
-from churnlens.plans import (dashboard, dashboard_sql, ingest, ingest_sql, monitoring, monitoring_sql, requests, requests_sql, scoring,
+from churnlens.plans import (customers, customers_sql, dashboard, dashboard_sql, ingest, ingest_sql, monitoring, monitoring_sql, requests, requests_sql, scoring,
                              training, training_sql, upkeep, upkeep_sql)
 
 from shared_helpers import duck, duck_rows, rows_of, tables
@@ -56,6 +56,9 @@ CASES = [
     (monitoring.prediction_outcomes, monitoring_sql.PREDICTION_OUTCOMES_SQL),
     (monitoring.feedback_churn_terms, monitoring_sql.FEEDBACK_CHURN_TERMS_SQL),
     (upkeep.history_cleanup, upkeep_sql.HISTORY_CLEANUP_SQL),
+    (customers.plan_history, customers_sql.PLAN_HISTORY_SQL),
+    (customers.customer_activity, customers_sql.CUSTOMER_ACTIVITY_SQL),
+    (customers.retention_curve, customers_sql.RETENTION_CURVE_SQL),
 ]
 
 
