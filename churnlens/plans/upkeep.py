@@ -34,6 +34,14 @@ FOLDS = 3
 FOREST_SIZES = [(8, 4), (8, 8), (32, 4), (32, 8)]
 
 
+def real_labels(history: DataFrame) -> DataFrame:
+    """The history's real labels, each row once.
+
+    Start-up rows (batch 0) carry invented labels and go, as do unlabelled rows.
+    """
+    return _with_label(history).filter(F.col("batch_id") != 0).dropDuplicates()
+
+
 def _with_label(records: DataFrame) -> DataFrame:
     return records.filter(F.col("churn").isin(0, 1))
 
@@ -44,13 +52,9 @@ def _fold(folds: int) -> F.Column:
 
 
 def history_cleanup(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Replace the training history by its real labels only, each row once, and return it.
-
-    Start-up rows (batch 0) carry invented labels and go, as do unlabelled rows.
-    """
+    """Replace the training history by its real labels only, each row once, and return it."""
     history = maintained_table(spark, root, "label_history", state or new_run_dir(spark, "history_cleanup"))
-    real = _with_label(history.read()).filter(F.col("batch_id") != 0).dropDuplicates()
-    history.replace(real, partition_by="batch_id")
+    history.replace(real_labels(history.read()), partition_by="batch_id")
     return history.read().select(*HISTORY_SCHEMA.names)
 
 
