@@ -136,29 +136,27 @@ def spend_trendline(buckets_df: DataFrame) -> DataFrame:
 
 def dashboard_report(cohort: DataFrame, width: int = TENURE_WIDTH,
                      buckets: int = TENURE_BUCKETS) -> DataFrame:
-    """A whole report as one long table of (panel, label, value).
+    """A whole report as one long table of (panel, label, value), from one scan.
 
-    Summary, churn split and tenure buckets come from one global aggregate;
-    the subscription counts from one grouped aggregate.  An empty cohort gives
-    three zero summary rows and two zero churn rows.
+    Grouping sets aggregate the cohort as a whole and per subscription type
+    together.  An empty cohort gives three zero summary rows and two zero churn rows.
     """
     upper = width * buckets
     t = F.col("tenure")
     inside = (t >= 0) & (t < upper)
     b = _bucket_of(t, width)
-    aggs = [
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if(_is_churn()).alias("_churn"),
-        exact_mean("total_spend").alias("_mean"),
-    ]
+    whole = [F.count_if(_is_churn()).alias("_churn"), exact_mean("total_spend").alias("_mean")]
     for i in range(buckets):
-        hit = inside & (b == i)
-        aggs.append(F.count_if(hit).alias(f"_n{i}"))
-        aggs.append(exact_mean(F.when(hit, F.col("total_spend"))).alias(f"_m{i}"))
-    one = cohort.agg(*aggs)
+        whole.append(exact_mean(F.when(inside & (b == i), F.col("total_spend"))).alias(f"_m{i}"))
+    used = cohort.select("subscription_type", "churn_prediction", "tenure", "total_spend", F.lit(1).alias("_row"))
+    # Grouping sets give no row at all for an empty input, so one that counts as none is added.
+    nothing = cohort.sparkSession.range(1, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in used.schema])
+    by_type = F.grouping("subscription_type") == 0
+    groups = used.unionByName(nothing).groupingSets([[], ["subscription_type"]], "subscription_type").agg(
+        by_type.alias("_by_type"), F.count("_row").alias("_total"), *whole)
 
     def row(panel, label, value):
-        return F.struct(F.lit(panel).alias("panel"), F.lit(label).alias("label"),
+        return F.struct(F.lit(panel).alias("panel"), (F.lit(label) if isinstance(label, str) else label).alias("label"),
                         value.cast("double").alias("value"))
 
     total = F.col("_total")
@@ -170,15 +168,10 @@ def dashboard_report(cohort: DataFrame, width: int = TENURE_WIDTH,
         row("churn", "No Churn", total - F.col("_churn")),
     )
     tenure_rows = F.array(*[
-        row("tenure_spend", f"{i * width}-{(i + 1) * width}",
-            F.coalesce(F.col(f"_m{i}"), F.lit(0.0)))
-        for i in range(buckets)
-    ])
-    totals = one.select(F.inline(F.concat(fixed, F.when(total > 0, tenure_rows).otherwise(F.slice(tenure_rows, 1, 0)))))
-    subs = subscription_distribution(cohort).select(
-        F.lit("subscription").alias("panel"), F.col("subscription_type").alias("label"),
-        F.col("n").cast("double").alias("value"))
-    return totals.unionByName(subs)
+        row("tenure_spend", f"{i * width}-{(i + 1) * width}", F.coalesce(F.col(f"_m{i}"), F.lit(0.0))) for i in range(buckets)])
+    of_type = F.array(row("subscription", F.col("subscription_type"), total))
+    rows = F.when(F.col("_by_type"), of_type).when(total > 0, F.concat(fixed, tenure_rows)).otherwise(fixed)
+    return groups.filter(~F.col("_by_type") | (total > 0)).select(F.inline(rows))
 
 
 def _newest_first() -> list[Column]:

@@ -3,7 +3,8 @@
 The store only ever appends rows for new customers, so reading it as a file
 stream emits each stored prediction exactly once; the checkpoint keeps a
 restart from emitting it again.  Live counts are a streaming aggregate whose
-state holds one counter per category, however many predictions arrive.
+state holds one counter per category, however many predictions arrive, and is
+read directly.
 """
 
 from __future__ import annotations
@@ -52,27 +53,23 @@ def count_rows(predictions: DataFrame) -> DataFrame:
 
 @dataclass
 class LiveCounts:
-    """Counts by decision and by subscription type, current after every batch."""
+    """Counts by decision and by subscription type, current after every batch.
 
-    spark: SparkSession
-    out_dir: str
-
-    @property
-    def path(self) -> str:
-        return os.path.join(self.out_dir, "counts")
+    They are read from the stream's own state in ``checkpoint``, as of the last
+    finished batch, so a reader gets whole counts also while the stream runs.
+    """
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
+    spark: SparkSession
+    checkpoint: str
 
-    def start(self, source: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    def start(self, source: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         counts = count_rows(source).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("n"))
-        return (counts.writeStream.outputMode("complete").foreachBatch(self.process)
-                .option("checkpointLocation", checkpoint)
+        return (counts.writeStream.outputMode("update").format("noop").option("checkpointLocation", self.checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 second"})).start())
 
     def counts(self) -> DataFrame:
         """Current counts; both decisions are always present."""
-        current = self.spark.read.parquet(self.path)
-        zeros = self.spark.createDataFrame([("churn", "0", 0), ("churn", "1", 0)], "dimension string, value string, n bigint")
-        missing = zeros.join(current.select("dimension", "value"), ["dimension", "value"], "left_anti")
-        return current.select("dimension", "value", "n").unionByName(missing)
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        current = state.select("key.dimension", "key.value", F.col("value.count").alias("n"))
+        none = self.spark.createDataFrame([("churn", "0", 0), ("churn", "1", 0)], "dimension string, value string, n bigint")
+        return current.unionByName(none).groupBy("dimension", "value").agg(F.sum("n").alias("n"))

@@ -8,6 +8,9 @@ from churnlens.functions.risk import risk_band, round2
 from churnlens.operators import reports
 from churnlens.plans import requests
 from churnlens.schema import PREDICTION_SCHEMA, REQUEST_SCHEMA
+from churnlens.sources.tables import stored_predictions
+
+from shared_helpers import tables
 
 AS_OF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -119,3 +122,9 @@ def test_request_reports_count_every_spend(spark):
                                  request(4, "0", AS_OF - dt.timedelta(seconds=90))], REQUEST_SCHEMA)
     got = {r.request_id: (r.total_customers, r.n_churn, r.avg_spend) for r in requests.report_answers(df, log).collect()}
     assert got == {1: (3, 1, pytest.approx(5e29)), 2: (4, 1, pytest.approx(1e30 / 3)), 3: (0, 0, 0.0), 4: (2, 1, 100.0)}
+
+
+def test_the_whole_report_takes_one_scan(spark):
+    report = reports.dashboard_report(stored_predictions(spark, tables("sf0.01")))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

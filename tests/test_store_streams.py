@@ -120,13 +120,13 @@ def test_feed_emits_each_prediction_once_across_restart(spark, scratch_dir):
     store = PredictionStore(spark, os.path.join(scratch_dir, "p"))
     feed = PredictionFeed(spark, os.path.join(scratch_dir, "feed"))
     counts = LiveCounts(spark, os.path.join(scratch_dir, "counts"))
-    ck1, ck2 = os.path.join(scratch_dir, "ck1"), os.path.join(scratch_dir, "ck2")
+    once = {"availableNow": True}
     store.seed(preds.filter(F.col("customer_id") < "5"))
-    for job, ck in ((feed, ck1), (counts, ck2)):
-        job.start(S.prediction_stream(spark, store.path), ck, {"availableNow": True}).awaitTermination()
+    feed.start(S.prediction_stream(spark, store.path), os.path.join(scratch_dir, "ck"), once).awaitTermination()
+    counts.start(S.prediction_stream(spark, store.path), once).awaitTermination()
     store.append(preds.filter(F.col("customer_id") >= "5"))
-    for job, ck in ((feed, ck1), (counts, ck2)):
-        job.start(S.prediction_stream(spark, store.path), ck, {"availableNow": True}).awaitTermination()
+    feed.start(S.prediction_stream(spark, store.path), os.path.join(scratch_dir, "ck"), once).awaitTermination()
+    counts.start(S.prediction_stream(spark, store.path), once).awaitTermination()
     msgs = feed.messages()
     assert msgs.count() == preds.count() and msgs.select("customer_id").distinct().count() == preds.count()
     one = msgs.first()
@@ -274,3 +274,25 @@ def test_the_history_sample_grows_without_the_history(spark, scratch_dir):
         F.when(F.col("customer_id").startswith("new"), F.col("customer_id")).alias("customer_id")).count().collect()}
     assert sum(shares.values()) == 500 and all(abs(n - 500 / 3) < 45 for n in shares.values())
     assert stream.history_sample(2).count() == 500  # a replay
+
+
+def test_live_counts_while_the_stream_runs(spark, scratch_dir):
+    stored = stored_predictions(spark, tables("sf0.001"))
+    retained = stored.filter("churn_prediction = 0")
+    store = PredictionStore(spark, os.path.join(scratch_dir, "predictions"))
+    store.seed(retained)
+    live = LiveCounts(spark, os.path.join(scratch_dir, "checkpoint"))
+    stream = live.start(S.prediction_stream(spark, store.path))
+
+    def counts():
+        stream.processAllAvailable()
+        return {(r.dimension, r.value): r.n for r in live.counts().collect()}
+
+    try:
+        first = counts()
+        assert (first["churn", "0"], first["churn", "1"]) == (retained.count(), 0)
+        store.append(stored.filter("churn_prediction = 1"))
+        second = counts()
+        assert sum(second.values()) == 2 * stored.count() and second["churn", "0"] == first["churn", "0"]
+    finally:
+        stream.stop()
