@@ -28,7 +28,8 @@ def cells(entries: DataFrame, item: str, block: int = BLOCK) -> DataFrame:
     sizes = entries.groupBy("bucket").count().where("count > 1").withColumn(
         "blocks", F.ceil(F.col("count") / block).cast("int")).select("bucket", "blocks")
     own = F.pmod(F.xxhash64(F.col(item), F.lit(1)), F.col("blocks")).cast("int")
-    dealt = entries.join(sizes, "bucket").withColumn("own", own).withColumn(
+    # Each item usually has many entries, which Spark's size estimate does not know: it would broadcast them all.
+    dealt = entries.join(sizes.hint("merge"), "bucket").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.select("bucket", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
                         "own", item)

@@ -176,3 +176,11 @@ def test_lattice_settings_fit_dimensions_and_cosine():
                 return (a[:, :, :, None] == b[:, :, None, :]).any(axis=(1, 2, 3)).mean()
 
             assert meet(cosine) > 0.98 and meet(0.0) < 0.1
+
+
+def test_many_entries_of_few_items_are_not_broadcast(spark):
+    places = F.array(*[F.xxhash64(F.lit(k), F.col("id") % 50) for k in range(31)])
+    entries = spark.range(100).select(F.explode(places).alias("bucket"), F.col("id").alias("item"))
+    dealt = buckets.cells(entries, "item")
+    assert "BroadcastHashJoin" not in dealt._jdf.queryExecution().executedPlan().toString()
+    assert dealt.count() == 100 * 31
