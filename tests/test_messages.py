@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.plans import ingest
 from churnlens.schema import MESSAGE_SCHEMA, RECORD_COLUMNS
 from churnlens.sources import messages
+from churnlens.streaming.ingest import MessageIngest
 
 from shared_helpers import tables
 
@@ -133,3 +134,21 @@ def test_text_around_an_object_and_nested_keys_do_not_matter_to_its_fields(spark
     assert [got[i].reason for i in range(len(malformed))] == ["malformed"] * len(malformed)
     last = got[len(malformed)]
     assert (last.reason, last.customer_id, last.gender, last.total_spend) == (None, "3", None, 7.25)
+
+
+def test_a_batch_of_the_stream_lands_in_both_tables_by_one_job(spark, scratch_dir):
+    # Made-up messages: one whole record, one cut short.
+    values = ['{"customer_id": "007", "age": 30}', '{"customer_id": "00']
+    spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(values)], "msg_offset bigint, value binary").coalesce(
+        1).write.parquet(f"{scratch_dir}/topic")
+    batch = spark.read.schema("msg_offset bigint, value binary").parquet(f"{scratch_dir}/topic")
+    ingest = MessageIngest(spark, f"{scratch_dir}/out")
+    spark.sparkContext.setJobGroup(scratch_dir, "one batch")
+    try:
+        ingest.process(batch, 3)
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch_dir)) == 1
+    assert [tuple(r)[:4] for r in ingest.records().collect()] == [(0, 3, "007", 30)]
+    rejects = spark.read.parquet(ingest.quarantine_path).select("msg_offset", "reason", "raw", "batch_id")
+    assert [tuple(r) for r in rejects.collect()] == [(1, "malformed", values[1], 3)]
