@@ -11,6 +11,7 @@ from churnlens.operators import features
 from churnlens.operators.ordering import with_batch_id
 from churnlens.plans import ingest, scoring
 from churnlens.schema import MESSAGE_SCHEMA, PREDICTION_COLUMNS, PREDICTION_SCHEMA
+from churnlens.sources import predictions
 from churnlens.sources.predictions import PredictionStore, csv_export, csv_read_back
 from churnlens.sources.tables import label_history, record_messages, stored_predictions
 from churnlens.streaming import sources as S
@@ -39,6 +40,28 @@ def test_upsert_first_row_wins_and_replay_adds_nothing(spark, scratch_dir):
     assert got == {"1": "note", "2": "first", "02": "note"}
 
 
+def test_many_small_inserts_keep_the_first_of_each_customer(spark, scratch_dir, monkeypatch):
+    """The table's files are opened once, not again for every insert, unless someone else adds to it."""
+    monkeypatch.setattr(predictions, "MERGED", 2)
+    reads = []
+    stored = PredictionStore._stored
+    store = PredictionStore(spark, os.path.join(scratch_dir, "p"))
+    store.seed(spark.createDataFrame([_pred("0", "seeded")], PREDICTION_SCHEMA))
+    monkeypatch.setattr(PredictionStore, "_stored", lambda self: reads.append(1) or stored(self))
+    schema = StructType(PREDICTION_SCHEMA.fields + [StructField("msg_offset", LongType())])
+
+    def insert(batch):
+        rows = [_pred(str(c), f"batch {batch}") + (10 * batch + c,) for c in range(batch + 2)]
+        return store.upsert(spark.createDataFrame(rows, schema), tag=f"batch_{batch}", batch_id=batch)
+
+    assert [insert(batch) for batch in [0, 1, 2, 1, 3, 4]] == [1, 1, 1, 0, 1, 1]
+    assert len(reads) == 1
+    PredictionStore(spark, store.path).upsert(spark.createDataFrame([_pred("6", "elsewhere") + (1,)], schema))
+    assert insert(5) == 0
+    got = {r.customer_id: r.customer_feedback for r in store.read().collect()}
+    assert got == {"0": "seeded", "1": "batch 0", "2": "batch 1", "3": "batch 2", "4": "batch 3", "5": "batch 4", "6": "elsewhere"}
+
+
 def test_history_append_replay_is_idempotent(spark, scratch_dir):
     decoded = spark.createDataFrame(
         [("a", 1, 0, 10), ("b", None, 0, 11), ("c", 0, 1, 12)],
