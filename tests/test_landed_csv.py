@@ -60,6 +60,7 @@ def test_csv_stream_picks_each_new_file_once(spark, scratch_dir):
     run()
     second = {r.source_file.rsplit("/", 1)[1]: (r.n_lines, r.n_valid) for r in job.files().collect()}
     assert second == {"a.csv": (3, 2), "c.csv": (1, 1)}
+    assert sorted(os.listdir(job.out_dir)) == ["files", "records"]  # each report is written once, not staged first
 
 
 def test_snapshot_of_a_file_stream(spark, scratch_dir):
