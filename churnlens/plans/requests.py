@@ -17,11 +17,12 @@ keys and joined by equality:
   (keys, prediction_time), and each request reads the running totals of its
   key at its cutoff: within the cutoff's day by a window per (keys, day),
   beyond it by running totals over per-day sums.
-* Pages need positions in a sort order: the rows of every requested
-  (filters, sort) signature are ranked up to the deepest requested page end
-  (a window with a group limit applied on each task before the shuffle),
-  and a request joins only the one or two 50-row position buckets its page
-  can touch.
+* Pages need positions in a sort order.  Rows that are alike in all filter
+  columns satisfy the same filters, so only the first of them, down to the
+  deepest requested page end, can be on a page.  These few are expanded to
+  the requested (filters, sort) signatures and ranked again (both windows
+  have a group limit applied on each task before the shuffle), and a request
+  joins only the one or two 50-row position buckets its page can touch.
 """
 
 from __future__ import annotations
@@ -88,6 +89,12 @@ def expand_rows(preds: DataFrame, lengths: list[int], with_search: bool,
     the requested texts before the filter levels multiply the rows, and the
     result keeps only requested combinations.
     """
+    out = _with_search_keys(preds, lengths, with_search, wanted)
+    return _with_filter_keys(out, wanted)
+
+
+def _with_search_keys(preds: DataFrame, lengths: list[int], with_search: bool, wanted: DataFrame | None) -> DataFrame:
+    """Each prediction row once per (requested) search text that it contains, and once for no search."""
     sub = F.lower(F.col("subscription_type"))
     out = spread(preds)
     if with_search:
@@ -99,7 +106,12 @@ def expand_rows(preds: DataFrame, lengths: list[int], with_search: bool,
             out = out.join(wanted.select("search_key").distinct(), "search_key", "left_semi")
     else:
         out = out.withColumn("search_key", F.lit(ANY))
-    out = out.withColumn("sub_key", F.explode(_options(sub))).withColumn(
+    return out
+
+
+def _with_filter_keys(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """Rows with a search key once per combination of the other (requested) filter keys that they satisfy."""
+    out = rows.withColumn("sub_key", F.explode(_options(F.lower(F.col("subscription_type"))))).withColumn(
         "band_key", F.explode(_options(age_band("age")))).withColumn(
         "pred_key", F.explode(_options(F.col("churn_prediction").cast("string"))))
     if wanted is not None:
@@ -211,9 +223,10 @@ def page_count_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _page_order(rows: DataFrame) -> list[Column]:
-    """The table's sort for each row's requested column and direction, ties by customer_id."""
+def _sort_keys() -> list[Column]:
+    """The value that each row is sorted by, for its requested column and direction."""
     idx, desc = F.col("order_index"), F.col("descending")
+    text = F.when(idx == 0, F.col("customer_id")).when(idx == PAGE_COLUMNS.index("subscription_type"), F.col("subscription_type"))
     numeric = None
     for i, c in enumerate(PAGE_COLUMNS):
         if c in NUMERIC_SORTS:
@@ -223,24 +236,35 @@ def _page_order(rows: DataFrame) -> list[Column]:
         else:
             continue
         numeric = F.when(idx == i, v) if numeric is None else numeric.when(idx == i, v)
-    sub_index = PAGE_COLUMNS.index("subscription_type")
-    return [
-        F.when(~desc & (idx == 0), F.col("customer_id")).asc(),
-        F.when(desc & (idx == 0), F.col("customer_id")).desc(),
-        F.when(~desc & (idx == sub_index), F.col("subscription_type")).asc(),
-        F.when(desc & (idx == sub_index), F.col("subscription_type")).desc(),
-        F.when(~desc, numeric).asc(),
-        F.when(desc, numeric).desc(),
-        F.col("customer_id").asc(),
-    ]
+    return [F.when(~desc, text).alias("text_up"), F.when(desc, text).alias("text_down"),
+            F.when(~desc, numeric).alias("number_up"), F.when(desc, numeric).alias("number_down")]
+
+
+#: The table's sort over ``_sort_keys``, ties by customer_id.
+PAGE_ORDER = [("text_up", True), ("text_down", False), ("number_up", True), ("number_down", False), ("customer_id", True)]
+
+
+def _page_order() -> list[Column]:
+    return [F.asc(c) if up else F.desc(c) for c, up in PAGE_ORDER]
+
+
+def _first_alike(preds: DataFrame, keyed: DataFrame, signatures: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` rows, in each requested sort, of those alike in all filter columns and one search text."""
+    lengths, sorts = _search_lengths(keyed), ["search_key", "order_index", "descending"]
+    rows = _with_search_keys(preds, lengths, bool(lengths), signatures).join(signatures.select(*sorts).distinct(), "search_key")
+    filters = ["subscription_type", "age_band", "churn_prediction"]
+    rows = rows.select(*sorts, "subscription_type", age_band("age").alias("age_band"), "churn_prediction", "age", "customer_id", *_sort_keys())
+    w = Window.partitionBy(*sorts, *filters).orderBy(*_page_order())
+    return rows.withColumn("_place", F.row_number().over(w)).filter(F.col("_place") <= F.lit(depth)).drop("_place", "age_band")
 
 
 def page_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
     """The customer ids on each requested page, with their positions in the full order.
 
     Rows are ranked within each requested (filters, sort) signature up to the
-    deepest page end that its requests ask for.  Down to ``GROUP_LIMIT`` rows Spark
-    cuts each signature on every task before the shuffle (a window group limit);
+    deepest page end that its requests ask for.  Down to ``GROUP_LIMIT`` rows only
+    the first of rows alike are ranked, and Spark cuts each signature on every task
+    before the shuffle (a window group limit);
     signatures with deeper pages are positioned over ranges of rows instead, so
     no task ranks a whole one.
     """
@@ -252,14 +276,16 @@ def page_answers(preds: DataFrame, requests: DataFrame) -> DataFrame:
         return params.select("request_id", F.lit(0).cast("bigint").alias("pos"), "customer_id").limit(0)
     depths = params.groupBy(*sig_cols).agg(F.max(F.col("start") + F.col("n")).alias("_depth"))
     shallow = depths.filter(F.col("_depth") <= GROUP_LIMIT).drop("_depth")
-    rows = _matched(preds, params.join(shallow, sig_cols, "left_semi")).join(shallow, FILTER_KEYS)
-    w = Window.partitionBy(*sig_cols).orderBy(*_page_order(rows))
-    ranked = rows.select(*sig_cols, "customer_id", F.row_number().over(w).alias("pos")).filter(
-        F.col("pos") <= F.lit(min(int(deepest), GROUP_LIMIT)))
+    depth = min(int(deepest), GROUP_LIMIT)
+    first = _first_alike(preds, params.join(shallow, sig_cols, "left_semi"), shallow, depth)
+    rows = _with_filter_keys(first, None).join(shallow, sig_cols, "left_semi")
+    w = Window.partitionBy(*sig_cols).orderBy(*_page_order())
+    ranked = rows.select(*sig_cols, "customer_id", F.row_number().over(w).alias("pos")).filter(F.col("pos") <= F.lit(depth))
     if deepest > GROUP_LIMIT:
         deep = depths.filter(F.col("_depth") > GROUP_LIMIT).drop("_depth")
         rows = _matched(preds.select(*PAGE_COLUMNS), params.join(deep, sig_cols, "left_semi")).join(deep, FILTER_KEYS)
-        ranked = ranked.unionByName(with_group_position(rows, sig_cols, _page_order(rows)).select(*ranked.columns))
+        rows = rows.select(*sig_cols, "customer_id", *_sort_keys())
+        ranked = ranked.unionByName(with_group_position(rows, sig_cols, _page_order()).select(*ranked.columns))
     placed = ranked.withColumn("_bucket", F.floor((F.col("pos") - 1) / F.lit(PAGE_BUCKET)))
     wants = params.withColumn("_bucket", F.explode(F.array_distinct(F.array(
         F.floor(F.col("start") / F.lit(PAGE_BUCKET)),

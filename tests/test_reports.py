@@ -128,3 +128,14 @@ def test_the_whole_report_takes_one_scan(spark):
     report = reports.dashboard_report(stored_predictions(spark, tables("sf0.01")))
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
+
+
+def test_only_the_first_of_like_rows_are_ranked_for_pages(spark):
+    columns = [f"CAST(1 AS {f.dataType.simpleString()}) AS {f.name}" for f in PREDICTION_SCHEMA.fields
+               if f.name not in ("customer_id", "subscription_type")]
+    preds = spark.range(3000).selectExpr("printf('c%05d', id) AS customer_id", "if(id % 3 = 0, 'Basic', 'Premium') AS subscription_type", *columns)
+    asked = spark.createDataFrame([("*", "*", "*", "*", 1, False), ("=basic", "*", "*", "*", 1, False)],
+                                  "sub_key string, band_key string, pred_key string, search_key string, order_index int, descending boolean")
+    first = requests._first_alike(preds, asked, asked, 10)
+    assert [r.customer_id for r in first.where("subscription_type = 'Basic'").orderBy("customer_id").collect()] == [f"c{i:05}" for i in range(0, 30, 3)]
+    assert first.count() == 20
