@@ -82,26 +82,25 @@ def churn_drivers(spark: SparkSession, root: str, seed: int = M.SEED) -> DataFra
     """How much worse the model gets at unseen labels when one field's values are dealt out anew.
 
     The records are put in a random order once, and each takes the field from its
-    successor, so one join serves all fields.
+    successor, so one join serves all fields.  Fields are encoded once, before that.
     """
     model = _fitted(spark, root)
     lines = landed_labels(spark, root).withColumn("draw", uniform(seed, ["source_file", "file_row"], "scramble"))
     placed = with_group_position(lines, [], [F.col(c) for c in ["draw", "source_file", "file_row"]], "place")
     n = placed.count()
-    donors = placed.select((F.pmod(F.col("place"), F.lit(max(n, 1))) + 1).alias("place"), F.struct(*FEATURES).alias("other"))
+    encoded = M.encode(placed.select("place", "churn", *FEATURES), model).select(
+        "place", "churn", *[F.col(column).alias(field) for field, column in M.ENCODED.items()])
+    donors = encoded.select((F.pmod(F.col("place"), F.lit(max(n, 1))) + 1).alias("place"), F.struct(*FEATURES).alias("other"))
     path = f"{new_run_dir(spark, 'churn_drivers')}/records"
-    placed.select("place", "churn", *FEATURES).join(donors, "place").write.parquet(path)
-    records = spark.read.parquet(path)
-
-    def auc(scrambled: str | None = None) -> float | None:
-        rows = records if scrambled is None else records.withColumn(scrambled, F.col("other")[scrambled])
-        return M.auc_of(M.score(rows.drop("other"), model), "churn_probability")
-
-    whole = auc()
-    found = []
-    for field in FEATURES:
-        without = None if whole is None else auc(field)
-        found.append((field, n, whole, without, None if whole is None else whole - without))
+    encoded.join(donors, "place").write.parquet(path)
+    # Each record once as it is and once per field with that field from the other record, all scored together.
+    versions = [F.struct(F.lit(changed).alias("scrambled"), *[
+        (F.col("other")[field] if field == changed else F.col(field)).alias(column) for field, column in M.ENCODED.items()])
+        for changed in ["", *FEATURES]]
+    rows = spark.read.parquet(path).select("churn", F.inline(F.array(*versions)))
+    aucs = M.aucs(M.score_encoded(rows, model), "churn_probability", by=F.col("scrambled"))
+    whole = aucs.get("")
+    found = [(field, n, whole, aucs.get(field), None if whole is None else whole - aucs[field]) for field in FEATURES]
     found.sort(key=lambda row: (-(row[4] or 0.0), row[0]))
     return spark.createDataFrame([(*row, place) for place, row in enumerate(found, 1)],
                                  "feature string, n_test bigint, auc double, auc_scrambled double, auc_drop double, place int")

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from churnlens.operators import model
 from churnlens.plans import evaluation
 from churnlens.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -49,6 +51,20 @@ def test_scrambled_fields(spark):
     assert all(abs(r.auc_drop - again[r.feature]) < 0.03 for r in rows)
 
 
+def test_areas_of_several_scores_from_one_pass(spark):
+    rows = [("a", 0.1, 0), ("a", 0.4, 1), ("a", 0.4, 0), ("a", 0.9, 1), ("b", 0.5, 1), ("b", 0.5, 0), ("c", 0.5, 1), ("a", None, 1), ("b", 0.7, None)]
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    scored = spark.createDataFrame(rows, "name string, score double, churn int").mapInArrow(counted, "name string, score double, churn int")
+    assert model.aucs(scored, "score", by=F.col("name")) == {"a": 0.875, "b": 0.5}
+    assert passes.value == len(rows)
+
+
 def test_each_month_is_tested_by_what_was_known_before(spark):
     rows = evaluation.monthly_backtest(spark, tables("sf0.01")).orderBy("month").collect()
     con, lines = labelled_lines("sf0.01")
