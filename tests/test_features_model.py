@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from churnlens.operators import features, model as M
+from churnlens.operators import features, model as M, ordering
 from churnlens.operators.cohorts import labelled
 from churnlens.plans import scoring, training
 from churnlens.schema import HISTORY_SCHEMA
@@ -116,3 +116,23 @@ def test_score_records_quality(spark):
     labels = split_landed(customer_records(spark, root))[0].select("source_file", "file_row", "churn")
     joined = scored.join(labels, ["source_file", "file_row"]).filter(F.col("churn").isin(0, 1))
     assert M.auc_of(joined, "probability") >= 0.70
+
+
+def test_medians_take_one_pass(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(3, 0.5), (1, None), (2, 7.5), (9, float("nan"))], "age int, total_spend double")
+    assert features.fit_medians(rows.mapInArrow(counted, rows.schema), ["age", "total_spend"]) == {"age": 2.0, "total_spend": 0.5}
+    assert passes.value == 4
+
+
+def test_many_counts_are_added_up_across_the_cluster(spark, monkeypatch):
+    counts = spark.range(50).selectExpr("id AS key", "id % 7 AS n")
+    alone = sorted(ordering.with_running_count(counts, "key", "n").collect())
+    monkeypatch.setattr(ordering, "ONE_TASK", 10)
+    assert sorted(tuple(r[c] for c in ("key", "n", "_before")) for r in ordering.with_running_count(counts, "key", "n").collect()) == alone
