@@ -280,6 +280,39 @@ def test_a_failed_batch_is_recorded_and_stored_later(spark, scratch_dir):
     assert metrics.filter("outcome = 'stored'").count() == 5
 
 
+def test_labels_are_saved_while_predictions_are_stored(spark, scratch_dir):
+    topic = record_messages(spark, tables("odd")).limit(300).persist()
+    stream = ScoringStream(spark, os.path.join(scratch_dir, "state"), features.fit_medians(label_history(spark, tables("odd"))),
+                           at=AT, policy=RetrainPolicy(every=1000, min_labelled=1_000_000))
+    stream.warm_start(label_history(spark, tables("odd")).filter("churn IS NOT NULL"))
+    saved = os.path.join(stream.history_path, "batch_id=0")
+
+    class Waiting(PredictionStore):
+        """Stores nothing until the batch's labels are saved, and fails the first time."""
+
+        failed = False
+
+        def upsert(self, scored, order_col="msg_offset", tag="batch", batch_id=None):
+            until = time.monotonic() + 60
+            while not os.path.exists(saved):
+                assert time.monotonic() < until, "the labels wait for the predictions"
+                time.sleep(0.1)
+            if not self.failed:
+                self.failed = True
+                raise RuntimeError("storage is away")
+            return super().upsert(scored, order_col, tag, batch_id)
+
+    stream.store = Waiting(spark, stream.store.path)
+    stream.process(topic, 0)
+    errors = [r.error for r in stream.metrics().filter("outcome = 'failed'").collect()]
+    assert len(errors) == 1 and "storage is away" in errors[0]
+    # Labels of a batch that is set aside are learned once, when it is stored.
+    assert stream.history_sample(1).count() == 0
+    assert stream.recover() == []
+    labelled = spark.read.parquet(saved).count()
+    assert labelled > 0 and stream.history_sample(2).count() == labelled
+
+
 def test_the_history_sample_grows_without_the_history(spark, scratch_dir):
     history = label_history(spark, tables("odd")).filter("churn IS NOT NULL").limit(1000).checkpoint()
     policy = RetrainPolicy(history_cap=500)
