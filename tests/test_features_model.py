@@ -131,6 +131,14 @@ def test_medians_take_one_pass(spark):
     assert passes.value == 4
 
 
+def test_medians_of_few_rows_are_the_same(spark):
+    rows = spark.createDataFrame([(3, 0.5), (1, None), (2, 7.5), (9, float("nan")), (9, -1.0), (None, -1.0)], "age int, total_spend double")
+    wanted = {"age": 3.0, "total_spend": -1.0}
+    assert features.fit_medians(rows, ["age", "total_spend"]) == features.fit_medians(rows, ["age", "total_spend"], rows=6) == wanted
+    with pytest.raises(ValueError, match="total_spend"):
+        features.fit_medians(rows.where("age = 1"), ["age", "total_spend"], rows=1)
+
+
 def test_many_counts_are_added_up_across_the_cluster(spark, monkeypatch):
     counts = spark.range(50).selectExpr("id AS key", "id % 7 AS n")
     alone = sorted(ordering.with_running_count(counts, "key", "n").collect())
